@@ -24,7 +24,7 @@ from tallyline.functions.labels import (
     render_fields,
     token_at,
 )
-from tallyline.functions.folding import fold_label, fold_name, fold_name_loose
+from tallyline.functions.folding import fold_label, fold_name, fold_name_loose, fold_value
 
 __all__ = [
     "classify_by_content",
@@ -33,6 +33,7 @@ __all__ = [
     "fold_label",
     "fold_name",
     "fold_name_loose",
+    "fold_value",
     "int_to_text",
     "is_calendar_period",
     "is_ascii_digits",

@@ -18,7 +18,8 @@ from pyspark.sql.types import StringType
 from tallyline.functions.parsing import trimmed
 
 
-def _fold(s: str | None) -> str | None:
+def fold_value(s: str | None) -> str | None:
+    """Fold one Python string the way ``fold_name`` folds a column."""
     if s is None:
         return None
     return unicodedata.normalize("NFC", s).strip().upper()
@@ -34,7 +35,7 @@ def _fold_loose(s: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def _fold_udf(s: pd.Series) -> pd.Series:
-    return s.map(_fold, na_action="ignore")
+    return s.map(fold_value, na_action="ignore")
 
 
 @F.pandas_udf(StringType())
