@@ -161,7 +161,7 @@ def rows_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("name_rows", F.lit(0)).alias("name_rows"),
             F.coalesce("incident_rows", F.lit(0)).alias("incident_rows"),
         )
-        .withColumn("name_share", F.col("name_rows") / total.cast("double"))
+        .withColumn("name_share", F.try_divide(F.col("name_rows").cast("double"), total.cast("double")))
     )
 
 

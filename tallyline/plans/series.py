@@ -199,12 +199,14 @@ def crime_unemployment_correlation(spark: SparkSession, tables_dir: str) -> Data
         .drop("_n")
     )
     paired = violent.join(unemployment, ["area", "year"])
+    # Pearson's r from population moments; division is guarded because
+    # a series with one repeated value has zero variance.
     stats = paired.groupBy("area").agg(
         F.count(F.lit(1)).alias("n_years"),
-        F.corr("x", "y").alias("_r"),
+        F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_vx"),
         F.var_pop("y").alias("_vy"),
-    )
+    ).withColumn("_r", F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy"))))
     ok = (F.col("n_years") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return stats.select("area", "n_years", F.when(ok, F.col("_r")).alias("correlation"))
 
@@ -227,9 +229,15 @@ def series_linear_forecast(
     fit = points.groupBy("area", "series").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("y").alias("_years"),
-        F.regr_slope(F.col("v").cast("double"), F.col("y").cast("double")).alias("slope"),
-        F.regr_intercept(F.col("v").cast("double"), F.col("y").cast("double")).alias("_b"),
+        F.covar_pop(F.col("v").cast("double"), F.col("y").cast("double")).alias("_cov"),
+        F.var_pop(F.col("y").cast("double")).alias("_vy"),
+        F.avg(F.col("v").cast("double")).alias("_mv"),
+        F.avg(F.col("y").cast("double")).alias("_my"),
     ).where((F.col("n_points") >= 3) & (F.col("_years") >= 2))
+    # Least squares: slope = cov(v, y) / var(y); the line passes through the means.
+    fit = fit.withColumn("slope", F.try_divide(F.col("_cov"), F.col("_vy"))).withColumn(
+        "_b", F.col("_mv") - F.col("slope") * F.col("_my")
+    )
     target = per_year.where((F.col("y") == year_to_forecast) & (F.col("_nt") == 1)).select(
         "area", "series", F.col("t").alias("target")
     )
