@@ -172,10 +172,10 @@ FROM incident_counts WHERE regexp_full_match(year, '[0-9]{4}') GROUP BY 1, 2
 
 STREAM_WEEKLY_INCIDENT_REPORTS_SQL = """
 WITH w AS (
-  SELECT TIMESTAMP '1970-01-01 00:00:00'
-         + to_days(CAST(floor(date_diff('second', TIMESTAMP '1970-01-01 00:00:00', reported_at) / 604800.0) AS INTEGER) * 7)
+  SELECT CAST(TIMESTAMP '1970-01-01 00:00:00'
+              + INTERVAL 1 DAY * (7 * CAST(floor(epoch(reported_at) / 604800.0) AS BIGINT)) AS TIMESTAMP)
          AS window_start, agency_type
   FROM incident_counts)
 SELECT window_start, window_start + INTERVAL 7 DAY AS window_end, agency_type, count(*) AS reports
-FROM w GROUP BY 1, 2
+FROM w GROUP BY ALL
 """
