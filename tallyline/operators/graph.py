@@ -41,29 +41,18 @@ def connected_components(
         node_ids = node_ids.unionByName(nodes.select("node"))
     labels = node_ids.distinct().select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        via_edges = both.join(labels, both.dst == labels.node).select(
-            F.col("src").alias("node"), F.col("label")
-        )
-        hooked = (
-            labels.unionByName(via_edges)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+        via_edges = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "label"
         )
+        hooked = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
+        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
         jumped = (
-            hooked.alias("a")
-            .join(hooked.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            hooked.join(parent, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"))
+            .checkpoint()
         )
+        previous = labels.withColumnRenamed("label", "_old")
+        changed = jumped.join(previous, "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")

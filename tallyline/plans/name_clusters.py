@@ -7,8 +7,8 @@ Links are found without comparing all pairs:
 
 * substitution at position i: both forms with character i removed give the
   same string.  Every form sharing ``(deleted string, i)`` differs from every
-  other only at i, so the group is a clique; it is linked through one hub
-  node per key instead of by its pairs, which keeps the edge count linear.
+  other only at i, so the group is a clique; it is linked as a star to its
+  smallest member instead of by its pairs, which keeps the edge count linear.
 * insertion or deletion: removing one character of the longer form gives the
   shorter form exactly, which is an equi-join against the set of forms.
 
@@ -41,23 +41,33 @@ def _deletions(col: str) -> F.Column:
 
 
 def variant_edges(forms: DataFrame, min_length: int = MIN_EDIT_LENGTH) -> DataFrame:
-    """``[src, dst]`` edges between node ids for one-edit links among folded forms.
+    """``[src, dst]`` edges between folded forms one edit apart (or in one clique).
 
-    Node ids are ``'0' + form`` for names and ``'1' + key`` for substitution
-    hubs, so the smallest id of a component is always a name.
+    Substitution groups are linked as a star to their smallest member, which
+    preserves connectivity while keeping one edge per member; groups of one
+    form add nothing and are dropped by a partially combined count.
     """
     long_enough = forms.where(F.length("folded") >= min_length)
-    dels = long_enough.select("folded", F.explode(_deletions("folded")).alias("d"))
-    sub_edges = dels.select(
-        F.concat(F.lit("0"), F.col("folded")).alias("src"),
-        F.concat(F.lit("1"), F.col("d.pos").cast("string"), F.lit(":"), F.col("d.rest")).alias("dst"),
+    dels = long_enough.select("folded", F.explode(_deletions("folded")).alias("d")).select(
+        "folded", F.col("d.pos").alias("pos"), F.col("d.rest").alias("rest")
+    )
+    groups = (
+        dels.groupBy("pos", "rest")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("folded").alias("hub"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
+    sub_edges = (
+        dels.join(groups, ["pos", "rest"])
+        .where(F.col("folded") != F.col("hub"))
+        .select(F.col("folded").alias("src"), F.col("hub").alias("dst"))
     )
     shorter = long_enough.select(F.col("folded").alias("rest"))
     indel_edges = (
         dels.where(F.length("folded") > min_length)
-        .select("folded", F.col("d.rest").alias("rest"))
+        .select("folded", "rest")
         .join(shorter, "rest")
-        .select(F.concat(F.lit("0"), F.col("folded")).alias("src"), F.concat(F.lit("0"), F.col("rest")).alias("dst"))
+        .select(F.col("folded").alias("src"), F.col("rest").alias("dst"))
     )
     return sub_edges.unionByName(indel_edges)
 
@@ -73,12 +83,12 @@ def name_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     spellings = spellings.checkpoint()
     forms = spellings.select("folded").distinct()
-    edges = variant_edges(forms)
-    nodes = forms.select(F.concat(F.lit("0"), F.col("folded")).alias("node"))
-    comp = connected_components(spark, edges, nodes).where(F.col("node").startswith("0"))
-    comp = comp.select(
-        F.expr("substring(node, 2)").alias("folded"), F.expr("substring(component, 2)").alias("cluster")
+    comp = connected_components(spark, variant_edges(forms)).select(
+        F.col("node").alias("folded"), F.col("component").alias("cluster")
+    )
+    # Forms without any link are their own cluster.
+    labelled = spellings.join(comp, "folded", "left").withColumn(
+        "cluster", F.coalesce(F.col("cluster"), F.col("folded"))
     )
-    labelled = spellings.join(comp, "folded")
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(sizes, "cluster").select("first_name", "folded", "cluster", "cluster_size")
