@@ -17,6 +17,7 @@ from tallyline.functions.parsing import parse_int_or_default
 from tallyline.operators.joins import audit_join_keys, join_many, join_outer
 from tallyline.operators.relational import count_by, filter_equals
 from tallyline.plans.common import (
+    NON_VIOLENT,
     POVERTY,
     VIOLENT,
     YEARS_2009_2013,
@@ -173,15 +174,86 @@ def write_class_count_report(
 # ---------------------------------------------------------------- aligned series
 
 
-def _violent_unemployment_sources(
-    spark: SparkSession, tables_dir: str, years: Sequence[str]
-) -> dict[str, DataFrame]:
-    series = read_table(spark, tables_dir, "yearly_series", ["year", "value", "series", "area"])
-    indicators = read_table(spark, tables_dir, "indicators", ["period", "unemployment_rate", "area"])
-    return {
+def violent_unemployment(
+    series: DataFrame, indicators: DataFrame, years: Sequence[str] = YEARS_2011_2013
+) -> DataFrame:
+    """Violent crime rate beside unemployment for keys with exactly one row per side."""
+    sources = {
+        "violent": series_side(series, VIOLENT, years, "violent_rate"),
+        "unemployment": unemployment_side(indicators, years),
+    }
+    return join_many(sources, ["area", "year"], strict="drop")
+
+
+def violent_unemployment_keys(
+    series: DataFrame, indicators: DataFrame, years: Sequence[str] = YEARS_2011_2013
+) -> DataFrame:
+    """Keys failing the one-row-per-source check of ``violent_unemployment``."""
+    sources = {
         "violent": series_side(series, VIOLENT, years, "violent_rate"),
         "unemployment": unemployment_side(indicators, years),
     }
+    return audit_join_keys(sources, ["area", "year"]).where(F.col("status") != "ok")
+
+
+def crime_unemployment(
+    series: DataFrame,
+    indicators: DataFrame,
+    years: Sequence[str] = YEARS_2011_2013,
+    strict: str = "drop",
+) -> DataFrame:
+    """Unemployment beside the non-violent and violent crime rates, one row per source.
+
+    The three sources meet in a single aggregate (one shuffle); ``strict``
+    is ``'drop'`` (leave out keys without exactly one row per source) or
+    ``'fail'`` (raise on the first such key).
+    """
+    sources = {
+        "unemployment": unemployment_side(indicators, years),
+        "non_violent": series_side(series, NON_VIOLENT, years, "non_violent_rate"),
+        "violent": series_side(series, VIOLENT, years, "violent_rate"),
+    }
+    return join_many(sources, ["area", "year"], strict=strict)
+
+
+def crime_poverty(series: DataFrame, years: Sequence[str] = YEARS_2009_2013) -> DataFrame:
+    """Full outer pairing of violent crime and poverty rows per area and year."""
+    crime = series_side(series, VIOLENT, years, "crime_rate")
+    poverty = series_side(series, POVERTY, years, "poverty_rate")
+    return join_outer(crime, poverty, ["area", "year"]).select("area", "year", "crime_rate", "poverty_rate")
+
+
+def poverty_unemployment(
+    series: DataFrame, indicators: DataFrame, years: Sequence[str] = YEARS_2009_2016
+) -> DataFrame:
+    """Full outer pairing of poverty and calendar unemployment rows per area and year."""
+    poverty = series_side(series, POVERTY, years, "poverty_rate")
+    unemployment = unemployment_side(indicators, years)
+    return join_outer(poverty, unemployment, ["area", "year"]).select(
+        "area", "year", "poverty_rate", "unemployment_rate"
+    )
+
+
+# Text forms of the aligned-series reports (the value after the keys).
+def violent_unemployment_text() -> F.Column:
+    return F.concat(
+        label_value(F.coalesce("violent_rate", F.lit("null")), "Violent crimes rate: ", "%"),
+        label_value(F.coalesce("unemployment_rate", F.lit("null")), " Unemployment rate: "),
+    )
+
+
+def crime_unemployment_text() -> F.Column:
+    return F.concat(
+        label_value(F.coalesce("unemployment_rate", F.lit("null")), "Unemployment rate: "),
+        label_value(F.coalesce("non_violent_rate", F.lit("null")), " Non violent crimes rate: ", "%"),
+        label_value(F.coalesce("violent_rate", F.lit("null")), " Violent crimes rate: ", "%"),
+    )
+
+
+def _series_and_indicators(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    series = read_table(spark, tables_dir, "yearly_series", ["year", "value", "series", "area"])
+    indicators = read_table(spark, tables_dir, "indicators", ["period", "unemployment_rate", "area"])
+    return series, indicators
 
 
 def violent_unemployment_report(
@@ -192,16 +264,14 @@ def violent_unemployment_report(
     Keys with zero or several rows on a side give no row; they are listed by
     ``violent_unemployment_audit``.  Rates are the published text.
     """
-    sources = _violent_unemployment_sources(spark, tables_dir, years)
-    return join_many(sources, ["area", "year"], strict="drop")
+    return violent_unemployment(*_series_and_indicators(spark, tables_dir), years)
 
 
 def violent_unemployment_audit(
     spark: SparkSession, tables_dir: str, years: Sequence[str] = YEARS_2011_2013
 ) -> DataFrame:
     """Keys failing the one-row-per-source check: source, row count and status."""
-    sources = _violent_unemployment_sources(spark, tables_dir, years)
-    return audit_join_keys(sources, ["area", "year"]).where(F.col("status") != "ok")
+    return violent_unemployment_keys(*_series_and_indicators(spark, tables_dir), years)
 
 
 def write_violent_unemployment_report(
@@ -213,15 +283,26 @@ def write_violent_unemployment_report(
 ) -> None:
     """Write the report lines and, separately, the keys that failed the check."""
     df = violent_unemployment_report(spark, tables_dir, years)
-    text = F.concat(
-        label_value(F.coalesce("violent_rate", F.lit("null")), "Violent crimes rate: ", "%"),
-        label_value(F.coalesce("unemployment_rate", F.lit("null")), " Unemployment rate: "),
-    )
-    write_report(df, ["area", "year"], text, out_dir)
+    write_report(df, ["area", "year"], violent_unemployment_text(), out_dir)
     audit = violent_unemployment_audit(spark, tables_dir, years)
     audit.orderBy("area", "year", "source").write.mode("errorifexists").parquet(audit_dir)
 
 
+def crime_unemployment_report(
+    spark: SparkSession, tables_dir: str, years: Sequence[str] = YEARS_2011_2013
+) -> DataFrame:
+    """``[area, year, unemployment_rate, non_violent_rate, violent_rate]``, one row per source."""
+    return crime_unemployment(*_series_and_indicators(spark, tables_dir), years)
+
+
+def write_crime_unemployment_report(
+    spark: SparkSession, tables_dir: str, out_dir: str, years: Sequence[str] = YEARS_2011_2013
+) -> None:
+    """Write ``area<TAB>year<TAB>Unemployment rate: .. Non violent crimes rate: ..% ..`` lines."""
+    df = crime_unemployment_report(spark, tables_dir, years)
+    write_report(df, ["area", "year"], crime_unemployment_text(), out_dir)
+
+
 def crime_poverty_report(
     spark: SparkSession, tables_dir: str, years: Sequence[str] = YEARS_2009_2013
 ) -> DataFrame:
@@ -231,11 +312,7 @@ def crime_poverty_report(
     partner keeps null on the other side.
     """
     series = read_table(spark, tables_dir, "yearly_series", ["year", "value", "series", "area"])
-    crime = series_side(series, VIOLENT, years, "crime_rate")
-    poverty = series_side(series, POVERTY, years, "poverty_rate")
-    return join_outer(crime, poverty, ["area", "year"]).select(
-        "area", "year", "crime_rate", "poverty_rate"
-    )
+    return crime_poverty(series, years)
 
 
 def write_crime_poverty_report(
@@ -250,13 +327,7 @@ def poverty_unemployment_report(
     spark: SparkSession, tables_dir: str, years: Sequence[str] = YEARS_2009_2016
 ) -> DataFrame:
     """``[area, year, poverty_rate, unemployment_rate]``: full outer pairing per key."""
-    series = read_table(spark, tables_dir, "yearly_series", ["year", "value", "series", "area"])
-    indicators = read_table(spark, tables_dir, "indicators", ["period", "unemployment_rate", "area"])
-    poverty = series_side(series, POVERTY, years, "poverty_rate")
-    unemployment = unemployment_side(indicators, years)
-    return join_outer(poverty, unemployment, ["area", "year"]).select(
-        "area", "year", "poverty_rate", "unemployment_rate"
-    )
+    return poverty_unemployment(*_series_and_indicators(spark, tables_dir), years)
 
 
 def write_poverty_unemployment_report(
@@ -270,30 +341,28 @@ def write_poverty_unemployment_report(
 # ---------------------------------------------------------------- incidents beside births
 
 
-def _incident_side(spark: SparkSession, tables_dir: str, keys: list[str]) -> DataFrame:
-    incidents = read_table(spark, tables_dir, "incident_counts", [*keys, "anti_white"])
+def incidents_births(
+    incidents: DataFrame,
+    names: DataFrame,
+    keys: Sequence[str] = ("year",),
+    ethnicity: str = "WHITE NON HISPANIC",
+) -> DataFrame:
+    """Positive anti-white incident totals beside name rows of one label, per key.
+
+    Both sides are aggregated before the full outer join, so the skewed
+    year key is never joined on raw rows.
+    """
+    keys = list(keys)
     value = parse_int_or_default("anti_white", 0)
-    return (
+    inc = (
         incidents.select(*keys, value.alias("v"))
         .where(F.col("v") > 0)
         .groupBy(*keys)
         .agg(F.sum(F.col("v").cast("bigint")).alias("incidents"))
     )
-
-
-def _name_side(spark: SparkSession, tables_dir: str, keys: list[str], ethnicity: str) -> DataFrame:
-    names = read_table(spark, tables_dir, "name_counts", [*keys, "ethnicity"])
-    kept = filter_equals(names, "ethnicity", ethnicity)
-    return count_by(kept, keys, "name_rows").withColumn("_has_names", F.lit(True))
-
-
-def _incidents_births(
-    spark: SparkSession, tables_dir: str, keys: list[str], ethnicity: str
-) -> DataFrame:
-    incidents = _incident_side(spark, tables_dir, keys)
-    births = _name_side(spark, tables_dir, keys, ethnicity)
-    joined = join_outer(incidents, births, keys)
-    return joined.select(
+    kept = filter_equals(names.select(*keys, "ethnicity"), "ethnicity", ethnicity)
+    births = count_by(kept, keys, "name_rows").withColumn("_has_names", F.lit(True))
+    return join_outer(inc, births, keys).select(
         *keys,
         "incidents",
         F.when(F.col("_has_names"), F.lit(ethnicity)).alias("ethnicity"),
@@ -310,7 +379,9 @@ def incidents_births_report(
     name_rows counts name rows of the exact ethnicity label.  Both sides are
     aggregated before the join, so the year key is never joined raw.
     """
-    return _incidents_births(spark, tables_dir, ["year"], ethnicity)
+    incidents = read_table(spark, tables_dir, "incident_counts", ["year", "anti_white"])
+    names = read_table(spark, tables_dir, "name_counts", ["year", "ethnicity"])
+    return incidents_births(incidents, names, ["year"], ethnicity)
 
 
 def write_incidents_births_report(
@@ -325,4 +396,25 @@ def incidents_births_by_area(
     spark: SparkSession, tables_dir: str, ethnicity: str = "WHITE NON HISPANIC"
 ) -> DataFrame:
     """``incidents_births_report`` keyed by area and year."""
-    return _incidents_births(spark, tables_dir, ["area", "year"], ethnicity)
+    incidents = read_table(spark, tables_dir, "incident_counts", ["area", "year", "anti_white"])
+    names = read_table(spark, tables_dir, "name_counts", ["area", "year", "ethnicity"])
+    return incidents_births(incidents, names, ["area", "year"], ethnicity)
+
+CRIME_UNEMPLOYMENT_SQL = """
+WITH s AS (
+  SELECT area, year, 'violent' AS src, nullif(value, '') AS v FROM yearly_series
+  WHERE series = 'Violent crimes' AND year IN ('2011', '2012', '2013')
+  UNION ALL
+  SELECT area, year, 'non_violent', nullif(value, '') FROM yearly_series
+  WHERE series = 'Non violent crimes' AND year IN ('2011', '2012', '2013')
+  UNION ALL
+  SELECT area, split_part(period, '-', 2), 'unemployment', nullif(unemployment_rate, '') FROM indicators
+  WHERE contains(period, 'Calendar') AND NOT contains(period, 'Fiscal')
+    AND split_part(period, '-', 2) IN ('2011', '2012', '2013'))
+SELECT area, year, max(v) FILTER (WHERE src = 'unemployment') AS unemployment_rate,
+       max(v) FILTER (WHERE src = 'non_violent') AS non_violent_rate,
+       max(v) FILTER (WHERE src = 'violent') AS violent_rate
+FROM s GROUP BY area, year
+HAVING count(*) FILTER (WHERE src = 'violent') = 1 AND count(*) FILTER (WHERE src = 'non_violent') = 1
+   AND count(*) FILTER (WHERE src = 'unemployment') = 1
+"""

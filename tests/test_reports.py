@@ -23,3 +23,9 @@ CASES = [
 def test_report_matches_sql(spark, request, job, sql, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_three_way_alignment_matches_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(r.crime_unemployment_report(spark, tables_dir), r.CRIME_UNEMPLOYMENT_SQL, tables_dir)
