@@ -65,6 +65,11 @@ def parse_int_or_default(c: Column | str, default: int = 0) -> Column:
     return F.coalesce(parse_int32(c), F.lit(default))
 
 
+def parse_int(c: Column | str, default: int = 0) -> Column:
+    """32-bit integer text with a default for anything else (alias of ``parse_int_or_default``)."""
+    return parse_int_or_default(c, default)
+
+
 def int_to_text(c: Column | str) -> Column:
     """Decimal rendering of a parsed integer, without sign or leading zeros for positives."""
     return _col(c).cast("string")

@@ -7,9 +7,10 @@ point every node carries the smallest node id of its component.  Pointer
 jumping shortens long chains to a logarithmic number of rounds in practice.
 
 Each round is a pair of joins and one partially combined aggregate; the
-driver only checks how many labels changed.  The label table is
-checkpointed every round, which cuts the lineage and lets a lost executor
-recompute from the last round instead of from the first.
+driver only checks whether any label changed.  Labels are persisted each
+round and checkpointed every ``checkpoint_interval`` rounds (as iterative
+graph algorithms in Spark usually do), which bounds the lineage: a lost
+executor recomputes at most that many rounds from the last checkpoint.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ def connected_components(
     edges: DataFrame,
     nodes: DataFrame | None = None,
     max_rounds: int = 200,
+    checkpoint_interval: int = 4,
 ) -> DataFrame:
     """``[node, component]`` for every node, component = smallest node id.
 
@@ -40,19 +42,22 @@ def connected_components(
     if nodes is not None:
         node_ids = node_ids.unionByName(nodes.select("node"))
     labels = node_ids.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         via_edges = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
         hooked = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = (
-            hooked.join(parent, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"))
-            .checkpoint()
+        jumped = hooked.join(parent, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
         )
+        if round_no % checkpoint_interval == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.persist()
         previous = labels.withColumnRenamed("label", "_old")
         changed = jumped.join(previous, "node").where(F.col("label") != F.col("_old")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")

@@ -1,10 +1,11 @@
 """Schemas, readers and writers."""
 
-from tallyline.sources.tables import read_source, read_table, table_path
+from tallyline.sources.tables import read_source, read_table, scan_csv, scan_sources, table_path
 from tallyline.sources.text import (
     drop_final_cr,
     path_part,
     project_fields,
+    scan_delimited,
     scan_lines,
     split_fields,
     split_plain,
@@ -19,6 +20,9 @@ __all__ = [
     "read_source",
     "read_table",
     "report_lines",
+    "scan_csv",
+    "scan_delimited",
+    "scan_sources",
     "scan_lines",
     "split_fields",
     "split_plain",

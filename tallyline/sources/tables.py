@@ -50,3 +50,25 @@ def read_source(
             mode="PERMISSIVE", multiLine=False,
         )
     return reader.format(fmt).load(path)
+
+
+def scan_csv(spark: SparkSession, path: str, schema, sep: str = ",", header: bool = True) -> DataFrame:
+    """A delimited file read properly: quotes, doubled quotes, CRLF, empty cells as null."""
+    return read_source(spark, path, schema, fmt="csv", sep=sep, header=header)
+
+
+def scan_sources(
+    spark: SparkSession,
+    sources: dict,
+) -> dict[str, DataFrame]:
+    """Read several differently shaped inputs for one job.
+
+    ``sources`` maps a name to ``(path, schema, options, transform)``, where
+    ``options`` holds ``read_source`` keywords and ``transform`` (or None)
+    gives each input its own filter and projection.
+    """
+    out = {}
+    for name, (path, schema, options, transform) in sources.items():
+        df = read_source(spark, path, schema, **(options or {}))
+        out[name] = df.transform(transform) if transform else df
+    return out

@@ -88,3 +88,14 @@ def drop_final_cr(c: Column) -> Column:
 def path_part(path: Column, index: int) -> Column:
     """The ``index``-th ``/``-separated part of a path (``landing/<area>/<file>`` gives area at 1)."""
     return F.get(F.split(path, "/", -1), index)
+
+
+def scan_delimited(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    min_fields: int = 1,
+    on_short: str = "fail",
+) -> DataFrame:
+    """Lines of ``path`` split on every ``sep`` into ``fields`` (see ``split_fields``)."""
+    return split_fields(scan_lines(spark, path), "value", sep, min_fields, on_short)
