@@ -24,16 +24,21 @@ def top_k_per_group(
     item: Sequence[str],
     k: int,
     rank_col: str = "rank_no",
-    salt_buckets: int = 64,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (a total order on items).
 
     ``item`` names the columns that identify an item inside its group; they
     must be unique per group and should be the final tie-breakers of
-    ``order`` so ranks are deterministic.
+    ``order`` so ranks are deterministic.  ``salt_buckets`` defaults to the
+    session's shuffle partition count.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if salt_buckets is None:
+        # As many pieces as the session plans shuffle partitions, so a hot
+        # group spreads over the whole cluster.
+        salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in item]), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     w1 = Window.partitionBy(*group, "_salt").orderBy(*order)

@@ -231,3 +231,7 @@ SELECT area, CAST(year AS INTEGER) AS year, agency, agency_type, quarter,
        {_INT32.format(x='anti_asian')} AS anti_asian, reported_at
 FROM (SELECT DISTINCT * FROM incident_counts WHERE {_YEAR4})
 """
+
+INCIDENT_COUNTS_QUARANTINE_SQL = f"""
+SELECT *, 'bad_year' AS reason FROM incident_counts WHERE year IS NULL OR NOT {_YEAR4}
+"""

@@ -153,7 +153,8 @@ def rows_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     incidents = read_table(spark, tables_dir, "incident_counts", ["area"])
     n = count_by(names, "area", "name_rows")
     i = count_by(incidents, "area", "incident_rows")
-    total = names.select(F.count(F.lit(1))).scalar()
+    # The grand total comes from the per-area counts, so the table is scanned once.
+    total = n.select(F.sum("name_rows")).scalar()
     return (
         n.join(i, "area", "full")
         .select(
@@ -384,11 +385,10 @@ def approx_heavy_hitter_names(
     one shuffle of the vocabulary; exact counts meet any stated error bound.
     """
     names = _names(spark, tables_dir, ["first_name"]).where(F.col("first_name").isNotNull())
-    total = names.select(F.count(F.lit(1))).scalar()
-    return (
-        count_by(names, "first_name", "est_rows")
-        .where(F.col("est_rows") >= total * F.lit(share))
-    )
+    counts = count_by(names, "first_name", "est_rows")
+    # N is summed from the per-name counts, so the table is scanned once.
+    total = counts.select(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= total * F.lit(share))
 
 
 # ---------------------------------------------------------------- SQL of the same results
@@ -571,3 +571,14 @@ WITH f AS (
   WHERE regexp_full_match(year, '[0-9]{{4}}') AND first_name IS NOT NULL GROUP BY 1)
 SELECT year, count(*) AS new_names, min(name) AS example_name FROM f WHERE name <> '' GROUP BY year
 """
+
+NAME_COUNTS_QUARANTINE_SQL = r"""
+SELECT *, CASE
+    WHEN year IS NULL OR NOT regexp_full_match(year, '[0-9]{4}') THEN 'bad_year'
+    WHEN first_name IS NULL OR regexp_full_match(first_name, '\s*') THEN 'bad_name'
+    ELSE 'bad_births' END AS reason
+FROM name_counts
+WHERE year IS NULL OR NOT regexp_full_match(year, '[0-9]{4}')
+   OR first_name IS NULL OR regexp_full_match(first_name, '\s*')
+   OR births IS NULL OR NOT regexp_full_match(births, '[0-9]+')
+"""

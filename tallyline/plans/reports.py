@@ -418,3 +418,19 @@ FROM s GROUP BY area, year
 HAVING count(*) FILTER (WHERE src = 'violent') = 1 AND count(*) FILTER (WHERE src = 'non_violent') = 1
    AND count(*) FILTER (WHERE src = 'unemployment') = 1
 """
+
+VIOLENT_UNEMPLOYMENT_AUDIT_SQL = """
+WITH s AS (
+  SELECT area, year, 'violent' AS source FROM yearly_series
+  WHERE series = 'Violent crimes' AND year IN ('2011', '2012', '2013')
+  UNION ALL
+  SELECT area, split_part(period, '-', 2), 'unemployment' FROM indicators
+  WHERE contains(period, 'Calendar') AND NOT contains(period, 'Fiscal')
+    AND split_part(period, '-', 2) IN ('2011', '2012', '2013')),
+k AS (SELECT DISTINCT area, year FROM s),
+c AS (SELECT k.area, k.year, src.source,
+             (SELECT count(*) FROM s WHERE s.area = k.area AND s.year = k.year AND s.source = src.source) AS n_rows
+      FROM k, (SELECT unnest(['violent', 'unemployment']) AS source) src)
+SELECT area, year, source, n_rows, CASE WHEN n_rows = 0 THEN 'missing' ELSE 'duplicate' END AS status
+FROM c WHERE n_rows <> 1
+"""

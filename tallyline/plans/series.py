@@ -478,3 +478,17 @@ SELECT area, year, source, n_rows,
        CASE WHEN n_rows = 0 THEN 'missing' WHEN n_rows = 1 THEN 'ok' ELSE 'duplicate' END AS status
 FROM c
 """
+
+UNION_SERIES_SOURCES_SQL = """
+SELECT 'table' AS source, area, series, year, nullif(value, '') AS value, nullif(target, '') AS target
+FROM yearly_series
+UNION ALL
+SELECT 'files', string_split(path, '/')[2],
+       CASE string_split(path, '/')[-1] WHEN 'violent_crimes.csv' THEN 'Violent crimes'
+            WHEN 'non_violent_crimes.csv' THEN 'Non violent crimes' ELSE 'Poverty' END,
+       nullif(string_split(line, ',')[1], ''), nullif(string_split(line, ',')[2], ''),
+       nullif(string_split(line, ',')[3], '')
+FROM source_lines
+WHERE string_split(path, '/')[-1] IN ('violent_crimes.csv', 'non_violent_crimes.csv', 'poverty.csv')
+  AND line_number > 1 AND line <> ''
+"""

@@ -67,6 +67,11 @@ def build_session(app: str = "tallyline", master: str | None = None, **conf: str
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (seen catalog codes, running counts) can outgrow
+        # executor memory; RocksDB keeps it on local disk, backed by the checkpoint.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
