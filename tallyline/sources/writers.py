@@ -40,16 +40,36 @@ def write_report(
     lines.write.mode("errorifexists").text(path)
 
 
+def _is_replaceable(df: DataFrame, path: str) -> bool:
+    """True when ``path`` is absent, empty, or a finished Spark output (has ``_SUCCESS``)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return True
+    if not fs.getFileStatus(p).isDirectory():
+        return False
+    if len(fs.listStatus(p)) == 0:
+        return True
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
 def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Write a typed table, replacing any previous output at ``path``.
+    """Write a typed table, replacing a previous output of this writer at ``path``.
 
-    A rerun replaces the table instead of appending to it.
+    A rerun replaces the table instead of appending to it.  A folder that
+    holds anything other than a finished Spark output is refused, so a
+    mistaken path never wipes unrelated files.
     """
+    if not _is_replaceable(df, path):
+        raise FileExistsError(f"{path} exists and is not a table written by a previous run")
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -33,3 +33,14 @@ def test_load_replaces_output(spark, small_dir):
     distinct_valid = first
     repeats = total - bad - distinct_valid
     assert repeats >= 0
+
+
+def test_load_refuses_a_folder_that_is_not_a_table(spark, small_dir):
+    import pytest
+
+    d = tempfile.mkdtemp(prefix="cli-refuse-")
+    with open(os.path.join(d, "notes.txt"), "w") as fh:
+        fh.write("keep")
+    with pytest.raises(Exception):
+        main(["load", "catalog_entries", "--tables", small_dir, "--out", d])
+    assert open(os.path.join(d, "notes.txt")).read() == "keep"
