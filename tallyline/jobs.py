@@ -34,6 +34,7 @@ JOBS: dict[str, Callable] = {
         names.name_counts_quarantine,
         names.name_counts_rule_violations,
         names.upsert_name_counts,
+        names.latest_name_counts,
         names.name_counts_as_of,
         names.name_correction_history,
         names.births_by_year_ethnicity,

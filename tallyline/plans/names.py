@@ -217,11 +217,36 @@ def name_counts_rule_violations(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def upsert_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merge target after applying every row: latest valid row per natural key."""
+def latest_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid row per natural key, computed directly from the table."""
     return latest_valid_names(_names(spark, tables_dir))
 
 
+def upsert_name_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    ledger: str | None = None,
+) -> DataFrame:
+    """Merge the table into a stored target by natural key and return the target.
+
+    The table is applied as one batch through the same ledgered merge that
+    takes later batches (``apply_name_count_batches``): the target keeps the
+    latest valid row per key, partitions are rewritten only where the batch
+    has rows, and a batch already in the ledger is skipped.  Without a
+    target, a fresh one is made under the session's checkpoint folder.
+    """
+    from tallyline.session import new_state_dir
+    from tallyline.streaming.incremental import apply_name_count_batches
+
+    if target is None:
+        state = new_state_dir(spark, "upsert_name_counts")
+        target, ledger = f"{state}/target", f"{state}/ledger"
+    ledger = ledger or f"{target.rstrip('/')}_ledger"
+    batch = f"name_counts@{tables_dir.rstrip('/')}"
+    return apply_name_count_batches(spark, [(batch, _names(spark, tables_dir))], target, ledger)
+
+
 def name_counts_as_of(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -37,7 +37,7 @@ def test_name_frequency_stream_survives_restart(spark, odd_dir):
 def test_latest_name_counts_stream_equals_upsert(spark, odd_dir):
     d = _split_tables(spark, odd_dir, "name_counts", 4)
     got = jobs.stream_latest_name_counts(spark, d, max_files_per_trigger=1)
-    assert rows_of(got) == rows_of(names.upsert_name_counts(spark, odd_dir))
+    assert rows_of(got) == rows_of(names.latest_name_counts(spark, odd_dir))
 
 
 def test_incident_totals_stream(spark, odd_dir):
@@ -97,10 +97,18 @@ def test_batch_merges_in_any_order_equal_upsert(spark, odd_dir):
     state = tempfile.mkdtemp(prefix="merge-")
     batches = [(f"b{i}", raw.where(F.col("_b") == i).drop("_b")) for i in (2, 0, 1)]
     got = incremental.apply_name_count_batches(spark, batches, f"{state}/target", f"{state}/ledger")
-    want = rows_of(names.upsert_name_counts(spark, odd_dir))
+    want = rows_of(names.latest_name_counts(spark, odd_dir))
     assert rows_of(got) == want
     # Reapplying recorded batches is skipped; reapplying under a new name changes nothing.
     again = incremental.apply_name_count_batches(
         spark, batches + [("b0-again", batches[1][1])], f"{state}/target", f"{state}/ledger"
     )
     assert rows_of(again) == want
+
+
+def test_upsert_rerun_leaves_target_unchanged(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="upsert-")
+    first = rows_of(names.upsert_name_counts(spark, small_dir, f"{state}/t", f"{state}/l"))
+    assert first == rows_of(names.latest_name_counts(spark, small_dir))
+    assert rows_of(names.upsert_name_counts(spark, small_dir, f"{state}/t", f"{state}/l")) == first
+    assert spark.read.parquet(f"{state}/l").count() == 1
