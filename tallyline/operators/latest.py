@@ -2,8 +2,12 @@
 
 The latest row is chosen by an aggregate over a struct whose leading fields
 are the ordering (``max`` compares structs field by field), so corrections
-of one key collapse on the map side before the shuffle and no per-key sort
-or window is needed.
+of one key collapse on the map side before the shuffle and no window is
+needed.  Struct buffers make Spark aggregate by sorting; a 64-bit hash of
+the key is put in front of the grouping columns so the sort compares
+well-spread 8-byte prefixes instead of text keys that share long prefixes.
+The key columns themselves still define the groups, so hash collisions
+cannot merge keys.
 """
 
 from __future__ import annotations
@@ -27,7 +31,11 @@ def latest_per_key(
     """
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(p).alias(p) for p in payload]
     best = F.max(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
+    return _grouped(df, keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
+
+
+def _grouped(df: DataFrame, keys: Sequence[str]):
+    return df.groupBy(F.xxhash64(*[F.col(k) for k in keys]).alias("_key_hash"), *keys)
 
 
 def earliest_per_key(
@@ -39,7 +47,7 @@ def earliest_per_key(
     """As ``latest_per_key`` with the smallest ``order`` tuple."""
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(p).alias(p) for p in payload]
     best = F.min(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
+    return _grouped(df, keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
