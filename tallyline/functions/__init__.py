@@ -6,6 +6,7 @@ from tallyline.functions.parsing import (
     is_year4,
     parse_births,
     parse_grouped_bigint,
+    parse_int,
     parse_int32,
     parse_int_or_default,
     parse_money,
@@ -41,6 +42,7 @@ __all__ = [
     "label_value",
     "parse_births",
     "parse_grouped_bigint",
+    "parse_int",
     "parse_int32",
     "parse_int_or_default",
     "parse_money",

@@ -63,7 +63,7 @@ def unemployment_side(indicators: DataFrame, years: Sequence[str] | None) -> Dat
     )
 
 
-def name_rule(names: DataFrame) -> F.Column:
+def name_rule() -> F.Column:
     """The first validation rule a name count row fails, or null when valid."""
     blank_name = F.col("first_name").isNull() | F.col("first_name").rlike(r"^\s*\z")
     return (

@@ -20,7 +20,6 @@ from tallyline.operators.latest import count_copies
 from tallyline.operators.relational import count_by, filter_equals
 from tallyline.operators.topk import top_k_per_group
 from tallyline.plans.common import (
-    NAME_COLUMNS,
     latest_valid_names,
     name_rule,
     typed_name_rows,
@@ -195,7 +194,7 @@ def load_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_counts_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid rows with their raw values and the first rule they fail (``reason``)."""
     names = _names(spark, tables_dir)
-    return names.withColumn("reason", name_rule(names)).where(F.col("reason").isNotNull())
+    return names.withColumn("reason", name_rule()).where(F.col("reason").isNotNull())
 
 
 def write_name_counts(spark: SparkSession, tables_dir: str, out_dir: str, quarantine_dir: str) -> None:
@@ -210,7 +209,7 @@ def name_counts_rule_violations(spark: SparkSession, tables_dir: str) -> DataFra
     """``[rule, rows, example_year]``: invalid rows per first failed rule."""
     names = _names(spark, tables_dir, ["year", "first_name", "births"])
     return (
-        names.select(name_rule(names).alias("rule"), "year")
+        names.select(name_rule().alias("rule"), "year")
         .where(F.col("rule").isNotNull())
         .groupBy("rule")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("year").alias("example_year"))

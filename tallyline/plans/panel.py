@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.parsing import is_year4, parse_int32, parse_percent, parse_rate
+from tallyline.functions.parsing import parse_int32, parse_percent, parse_rate
 from tallyline.plans.common import NON_VIOLENT, POVERTY, VIOLENT, calendar_indicators, latest_valid_names
 from tallyline.sources.tables import read_table
 

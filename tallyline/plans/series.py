@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.labels import classify_by_content, is_calendar_period, token_at
+from tallyline.functions.labels import classify_by_content, token_at
 from tallyline.functions.parsing import (
     empty_as_null,
     is_year4,

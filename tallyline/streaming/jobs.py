@@ -76,7 +76,7 @@ def stream_latest_name_counts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, typed_name_rows(batch), target, NAME_KEY, order, NAME_COLUMNS, ["year"])
-        bad = batch.where(~F.coalesce(is_valid_name_row(), F.lit(False))).withColumn("reason", name_rule(batch))
+        bad = batch.where(~F.coalesce(is_valid_name_row(), F.lit(False))).withColumn("reason", name_rule())
         write_batch_partition(bad, quarantine, batch_id)
 
     _run(rows.writeStream.foreachBatch(apply), f"{state_dir}/checkpoint")
