@@ -77,3 +77,24 @@ def build_session(app: str = "tallyline", master: str | None = None, **conf: str
     for k, v in defaults.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (at least two waves of tasks) and adaptive execution coalesces the
+    small ones at run time, splits skewed ones, and turns joins whose
+    measured side is small into broadcast joins.  Scans read splits of the
+    same size, so every task's working set fits executor memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

@@ -120,3 +120,12 @@ def test_union_collect_sort_and_top_k(spark):
     got = [(r["g"], r["rank_no"], r["name"]) for r in top.orderBy("g", "rank_no").collect()]
     expected_g = sorted(((i % 7, f"n{i}") for i in range(200)), key=lambda t: (-t[0], t[1]))[:5]
     assert got == [("g", i + 1, n) for i, (_, n) in enumerate(expected_g)] + [("h", 1, "z")]
+
+
+def test_cluster_settings_scale_with_input():
+    from tallyline.session import cluster_settings
+
+    small = cluster_settings(10 << 30, 64)
+    big = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
