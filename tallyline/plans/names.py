@@ -250,7 +250,8 @@ def name_counts_as_of(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Latest valid row per natural key among rows published at or before ``as_of``."""
-    names = _names(spark, tables_dir).where(F.col("published_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    names = _names(spark, tables_dir).where(F.col("published_at") <= cutoff)
     return latest_valid_names(names)
 
 

@@ -30,13 +30,23 @@ from tallyline.sources.tables import read_table
 from tallyline.streaming.tables import merge_latest, read_if_exists
 
 def ts(v: dt.datetime) -> F.Column:
-    """A timestamp literal without time zone."""
-    return F.lit(v).cast("timestamp_ntz")
+    """A timestamp literal without time zone, independent of the session time zone."""
+    return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+# The store: counts per name, partitioned by the high-water mark they include.
+STORE_SCHEMA = "first_name string, n bigint, mark timestamp_ntz"
+
+
+def _read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    if read_if_exists(spark, store_dir) is None:
+        return None
+    return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
 
 
 def stored_mark(spark: SparkSession, store_dir: str) -> dt.datetime | None:
     """The latest committed high-water mark of a store, or None before the first run."""
-    stored = read_if_exists(spark, store_dir)
+    stored = _read_store(spark, store_dir)
     if stored is None:
         return None
     row = stored.select(F.max("mark").alias("m")).first()
@@ -70,7 +80,7 @@ def run_name_frequency_increment(
     delta = name_frequency(new_rows, ethnicity)
     if mark is not None:
         previous = (
-            spark.read.parquet(store_dir)
+            _read_store(spark, store_dir)
             .where(F.col("mark") == ts(mark))
             .select("first_name", "n")
         )
@@ -87,7 +97,7 @@ def run_name_frequency_increment(
 
 def read_name_frequency_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """``[first_name, n]`` as of the latest committed mark."""
-    stored = spark.read.parquet(store_dir)
+    stored = _read_store(spark, store_dir)
     latest = stored.select(F.max("mark")).scalar()
     return stored.where(F.col("mark") == latest).select("first_name", "n")
 

@@ -111,3 +111,27 @@ def test_upsert_rerun_leaves_target_unchanged(spark, small_dir):
     assert first == rows_of(names.latest_name_counts(spark, small_dir))
     assert rows_of(names.upsert_name_counts(spark, small_dir, f"{state}/t", f"{state}/l")) == first
     assert spark.read.parquet(f"{state}/l").count() == 1
+
+
+def test_cutoffs_do_not_depend_on_session_time_zone(spark, odd_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = rows_of(names.name_counts_as_of(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == rows_of(names.name_counts_as_of(spark, odd_dir))
+
+
+def test_incremental_marks_do_not_depend_on_session_time_zone(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="incr-tz-") + "/store"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    incremental.run_name_frequency_increment(spark, small_dir, store, dt.datetime(2014, 1, 1))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert incremental.stored_mark(spark, store) == dt.datetime(2014, 1, 1)
+        incremental.run_name_frequency_increment(spark, small_dir, store, None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    got = incremental.read_name_frequency_store(spark, store)
+    assert rows_of(got) == rows_of(reports.name_frequency_report(spark, small_dir))
