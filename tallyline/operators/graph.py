@@ -41,7 +41,7 @@ def connected_components(
     node_ids = both.select(F.col("src").alias("node"))
     if nodes is not None:
         node_ids = node_ids.unionByName(nodes.select("node"))
-    labels = node_ids.distinct().select("node", F.col("node").alias("label")).checkpoint()
+    labels = node_ids.distinct().select("node", F.col("node").alias("label")).persist()
     for round_no in range(1, max_rounds + 1):
         via_edges = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"

@@ -81,7 +81,8 @@ def name_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("folded", fold_name_loose("first_name"))
     )
-    spellings = spellings.checkpoint()
+    # Folded once and reused twice; the lineage is short, so persisting is enough.
+    spellings = spellings.persist()
     forms = spellings.select("folded").distinct()
     comp = connected_components(spark, variant_edges(forms)).select(
         F.col("node").alias("folded"), F.col("component").alias("cluster")
