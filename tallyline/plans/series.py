@@ -199,15 +199,18 @@ def crime_unemployment_correlation(spark: SparkSession, tables_dir: str) -> Data
         .drop("_n")
     )
     paired = violent.join(unemployment, ["area", "year"])
-    # Pearson's r from population moments; division is guarded because
-    # a series with one repeated value has zero variance.
+    # Pearson's r from population moments.  Zero variance is detected
+    # exactly (all values equal), not from floating sums whose rounding
+    # depends on the order rows arrive in.
     stats = paired.groupBy("area").agg(
         F.count(F.lit(1)).alias("n_years"),
         F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_vx"),
         F.var_pop("y").alias("_vy"),
+        (F.min("x") < F.max("x")).alias("_x_varies"),
+        (F.min("y") < F.max("y")).alias("_y_varies"),
     ).withColumn("_r", F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy"))))
-    ok = (F.col("n_years") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    ok = (F.col("n_years") >= 3) & F.col("_x_varies") & F.col("_y_varies")
     return stats.select("area", "n_years", F.when(ok, F.col("_r")).alias("correlation"))
 
 
@@ -424,7 +427,7 @@ u AS (SELECT area, {_TOKEN_YEAR} AS year, max(CAST({_PCT.format(x='unemployment_
       GROUP BY 1, 2 HAVING count(*) = 1),
 p AS (SELECT v.area, x, y FROM v JOIN u ON v.area = u.area AND v.year = u.year)
 SELECT area, count(*) AS n_years,
-       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+       CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM p GROUP BY area
 """
 
