@@ -112,12 +112,16 @@ def incident_spike_flags(spark: SparkSession, tables_dir: str, min_quarters: int
     exact = "decimal(38,0)"
     v = F.col("value").cast(exact)
     stats = (
-        per_q.withColumn("mean", F.avg("value").over(w))
-        .withColumn("sd", F.stddev_pop("value").over(w))
-        .withColumn("_n", F.count(F.lit(1)).over(w).cast(exact))
+        per_q.withColumn("_n", F.count(F.lit(1)).over(w).cast(exact))
         .withColumn("_s", F.sum(v).over(w))
         .withColumn("_q", F.sum(v * v).over(w))
     )
+    # Mean and population deviation from the exact sums, so they do not
+    # depend on the order in which a window sees its rows.
+    spread_sum = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    stats = stats.withColumn("mean", F.col("_s").cast("double") / F.col("_n").cast("double")).withColumn(
+        "sd", F.sqrt(spread_sum.cast("double")) / F.col("_n").cast("double")
+    )
     # value > mean + 3 sd, decided in exact integers so rounding of the
     # floating mean and deviation can never flip a borderline quarter:
     # with d = n*value - sum, the test is d > 0 and d^2 > 9 (n*sumsq - sum^2).
@@ -220,10 +224,11 @@ INCIDENT_SPIKE_FLAGS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM incident_counts WHERE {_YEAR4} AND quarter IN ('Q1', 'Q2', 'Q3', 'Q4')),
 t AS (SELECT area, agency, CAST(year AS INTEGER) AS year, quarter, {_INT32.format(x='total')} AS v FROM d),
 q AS (SELECT area, agency, year, quarter, sum(v)::BIGINT AS value FROM t WHERE v IS NOT NULL GROUP BY ALL),
-s AS (SELECT *, avg(value) OVER w AS mean, stddev_pop(value) OVER w AS sd, count(*) OVER w AS n,
+s AS (SELECT *, count(*) OVER w AS n,
              sum(value::HUGEINT) OVER w AS s1, sum(value::HUGEINT * value) OVER w AS s2
       FROM q WINDOW w AS (PARTITION BY area, agency))
-SELECT area, agency, year, quarter, value, mean, sd FROM s
+SELECT area, agency, year, quarter, value, s1::DOUBLE / n::DOUBLE AS mean,
+       sqrt((n * s2 - s1 * s1)::DOUBLE) / n::DOUBLE AS sd FROM s
 WHERE n >= 8 AND n * value - s1 > 0 AND (n * value - s1) * (n * value - s1) > 9 * (n * s2 - s1 * s1)
 """
 

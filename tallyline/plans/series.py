@@ -180,12 +180,19 @@ def indicator_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crime_unemployment_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation over years of violent crime and unemployment, per area."""
+    """Pearson correlation over years of violent crime and unemployment, per area.
+
+    Both rates have at most two decimals, so they are scaled to integers and
+    every sum is exact; only the final ratio is a floating step.  The result
+    does not depend on the order rows arrive in, and zero variance (a
+    constant series) is recognised exactly.
+    """
     series = _series(spark, tables_dir, ["area", "series", "year", "value"])
+    cents = "decimal(38,0)"
     violent = (
         series.where((F.col("series") == VIOLENT) & is_year4("year") & F.col("value").rlike(PLAIN_RATE))
         .groupBy("area", "year")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value").cast("double")).alias("x"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value").cast("decimal(11,2)")).alias("x"))
         .where(F.col("_n") == 1)
         .drop("_n")
     )
@@ -194,24 +201,26 @@ def crime_unemployment_correlation(spark: SparkSession, tables_dir: str) -> Data
         cal.withColumn("_u", parse_percent("unemployment_rate"))
         .where(F.col("_u").isNotNull())
         .groupBy("area", "year")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("_u").cast("double")).alias("y"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_u").alias("y"))
         .where(F.col("_n") == 1)
         .drop("_n")
     )
-    paired = violent.join(unemployment, ["area", "year"])
-    # Pearson's r from population moments.  Zero variance is detected
-    # exactly (all values equal), not from floating sums whose rounding
-    # depends on the order rows arrive in.
+    paired = violent.join(unemployment, ["area", "year"]).select(
+        "area", (F.col("x") * 100).cast(cents).alias("x"), (F.col("y") * 100).cast(cents).alias("y")
+    )
     stats = paired.groupBy("area").agg(
         F.count(F.lit(1)).alias("n_years"),
-        F.covar_pop("x", "y").alias("_cov"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
-        (F.min("x") < F.max("x")).alias("_x_varies"),
-        (F.min("y") < F.max("y")).alias("_y_varies"),
-    ).withColumn("_r", F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy"))))
-    ok = (F.col("n_years") >= 3) & F.col("_x_varies") & F.col("_y_varies")
-    return stats.select("area", "n_years", F.when(ok, F.col("_r")).alias("correlation"))
+        F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    )
+    n = F.col("n_years").cast(cents)
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    r = cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double"))
+    ok = (F.col("n_years") >= 3) & (vx > 0) & (vy > 0)
+    return stats.select("area", "n_years", F.when(ok, r).alias("correlation"))
 
 
 def series_linear_forecast(
@@ -229,17 +238,24 @@ def series_linear_forecast(
         F.max("t").alias("t"),
     )
     points = per_year.where((F.col("_rows") == 1) & F.col("v").isNotNull())
-    fit = points.groupBy("area", "series").agg(
+    cents = "decimal(38,0)"
+    pts = points.select(
+        "area", "series", F.col("y").cast(cents).alias("y"), (F.col("v") * 100).cast(cents).alias("v")
+    )
+    fit = pts.groupBy("area", "series").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("y").alias("_years"),
-        F.covar_pop(F.col("v").cast("double"), F.col("y").cast("double")).alias("_cov"),
-        F.var_pop(F.col("y").cast("double")).alias("_vy"),
-        F.avg(F.col("v").cast("double")).alias("_mv"),
-        F.avg(F.col("y").cast("double")).alias("_my"),
+        F.sum("y").alias("sy"), F.sum("v").alias("sv"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("y") * F.col("v")).alias("syv"),
     ).where((F.col("n_points") >= 3) & (F.col("_years") >= 2))
-    # Least squares: slope = cov(v, y) / var(y); the line passes through the means.
-    fit = fit.withColumn("slope", F.try_divide(F.col("_cov"), F.col("_vy"))).withColumn(
-        "_b", F.col("_mv") - F.col("slope") * F.col("_my")
+    # Least squares from exact sums (values scaled by 100 to integers); the
+    # floating steps come last, so the fit does not depend on row order.
+    n = F.col("n_points").cast(cents)
+    num = n * F.col("syv") - F.col("sy") * F.col("sv")
+    den = n * F.col("syy") - F.col("sy") * F.col("sy")
+    fit = fit.withColumn("slope", num.cast("double") / den.cast("double") / F.lit(100.0)).withColumn(
+        "_b", (F.col("sv").cast("double") / F.lit(100.0) - F.col("slope") * F.col("sy").cast("double"))
+        / F.col("n_points").cast("double"),
     )
     target = per_year.where((F.col("y") == year_to_forecast) & (F.col("_nt") == 1)).select(
         "area", "series", F.col("t").alias("target")
@@ -418,17 +434,22 @@ FROM one a JOIN one b ON a.area = b.area AND b.year = a.year - 1
 """
 
 CRIME_UNEMPLOYMENT_CORRELATION_SQL = f"""
-WITH v AS (SELECT area, year, max(CAST(value AS DOUBLE)) AS x FROM yearly_series
+WITH v AS (SELECT area, year, max(CAST(value AS DECIMAL(11,2))) AS x FROM yearly_series
            WHERE series = 'Violent crimes' AND regexp_full_match(year, '[0-9]{{4}}')
              AND regexp_full_match(value, '-?[0-9]+(\\.[0-9]{{1,2}})?')
            GROUP BY 1, 2 HAVING count(*) = 1),
-u AS (SELECT area, {_TOKEN_YEAR} AS year, max(CAST({_PCT.format(x='unemployment_rate')} AS DOUBLE)) AS y
+u AS (SELECT area, {_TOKEN_YEAR} AS year, max({_PCT.format(x='unemployment_rate')}) AS y
       FROM indicators WHERE {_CAL} AND {_PCT.format(x='unemployment_rate')} IS NOT NULL
       GROUP BY 1, 2 HAVING count(*) = 1),
-p AS (SELECT v.area, x, y FROM v JOIN u ON v.area = u.area AND v.year = u.year)
-SELECT area, count(*) AS n_years,
-       CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
-FROM p GROUP BY area
+p AS (SELECT v.area, CAST(x * 100 AS HUGEINT) AS x, CAST(y * 100 AS HUGEINT) AS y
+      FROM v JOIN u ON v.area = u.area AND v.year = u.year),
+s AS (SELECT area, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy,
+             sum(x * y) AS sxy FROM p GROUP BY area)
+SELECT area, n AS n_years,
+       CASE WHEN n >= 3 AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+            THEN (n * sxy - sx * sy)::DOUBLE / sqrt((n * sxx - sx * sx)::DOUBLE * (n * syy - sy * sy)::DOUBLE)
+       END AS correlation
+FROM s
 """
 
 SERIES_LINEAR_FORECAST_SQL = f"""
@@ -436,12 +457,17 @@ WITH p AS (SELECT area, series, {_TYEAR} AS y, {_RATE.format(x='value')} AS v, {
            FROM yearly_series),
 py AS (SELECT area, series, y, count(*) AS rows, max(v) AS v, count(t) AS nt, max(t) AS t
        FROM p WHERE y IS NOT NULL GROUP BY 1, 2, 3),
-f AS (SELECT area, series, count(*) AS n_points, regr_slope(v::DOUBLE, y::DOUBLE) AS slope,
-             regr_intercept(v::DOUBLE, y::DOUBLE) AS b
-      FROM py WHERE rows = 1 AND v IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3 AND count(DISTINCT y) >= 2),
+pts AS (SELECT area, series, CAST(y AS HUGEINT) AS y, CAST(v * 100 AS HUGEINT) AS v
+        FROM py WHERE rows = 1 AND v IS NOT NULL),
+f AS (SELECT area, series, count(*) AS n_points, sum(y) AS sy, sum(v) AS sv, sum(y * y) AS syy,
+             sum(y * v) AS syv
+      FROM pts GROUP BY 1, 2 HAVING count(*) >= 3 AND count(DISTINCT y) >= 2),
+g AS (SELECT *, (n_points * syv - sy * sv)::DOUBLE / (n_points * syy - sy * sy)::DOUBLE / 100.0 AS slope FROM f),
 tg AS (SELECT area, series, t AS target FROM py WHERE y = 2017 AND nt = 1)
-SELECT f.area, f.series, f.n_points, f.slope, f.b + f.slope * 2017.0 AS forecast, tg.target
-FROM f LEFT JOIN tg ON f.area = tg.area AND f.series = tg.series
+SELECT g.area, g.series, g.n_points, g.slope,
+       (g.sv::DOUBLE / 100.0 - g.slope * g.sy::DOUBLE) / g.n_points::DOUBLE + g.slope * 2017.0 AS forecast,
+       tg.target
+FROM g LEFT JOIN tg ON g.area = tg.area AND g.series = tg.series
 """
 
 PIVOT_SERIES_WIDE_SQL = """
