@@ -17,6 +17,7 @@ JOBS: dict[str, Callable] = {
         reports.violent_unemployment_report,
         reports.violent_unemployment_audit,
         reports.crime_unemployment_report,
+        reports.crime_unemployment_audit,
         reports.crime_poverty_report,
         reports.poverty_unemployment_report,
         reports.incidents_births_report,

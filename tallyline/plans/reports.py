@@ -216,6 +216,18 @@ def crime_unemployment(
     return join_many(sources, ["area", "year"], strict=strict)
 
 
+def crime_unemployment_keys(
+    series: DataFrame, indicators: DataFrame, years: Sequence[str] = YEARS_2011_2013
+) -> DataFrame:
+    """Keys failing the one-row-per-source check of ``crime_unemployment``."""
+    sources = {
+        "unemployment": unemployment_side(indicators, years),
+        "non_violent": series_side(series, NON_VIOLENT, years, "non_violent_rate"),
+        "violent": series_side(series, VIOLENT, years, "violent_rate"),
+    }
+    return audit_join_keys(sources, ["area", "year"]).where(F.col("status") != "ok")
+
+
 def crime_poverty(series: DataFrame, years: Sequence[str] = YEARS_2009_2013) -> DataFrame:
     """Full outer pairing of violent crime and poverty rows per area and year."""
     crime = series_side(series, VIOLENT, years, "crime_rate")
@@ -295,6 +307,13 @@ def crime_unemployment_report(
     return crime_unemployment(*_series_and_indicators(spark, tables_dir), years)
 
 
+def crime_unemployment_audit(
+    spark: SparkSession, tables_dir: str, years: Sequence[str] = YEARS_2011_2013
+) -> DataFrame:
+    """Keys the three-way alignment leaves out: source, row count, missing or duplicate."""
+    return crime_unemployment_keys(*_series_and_indicators(spark, tables_dir), years)
+
+
 def write_crime_unemployment_report(
     spark: SparkSession, tables_dir: str, out_dir: str, years: Sequence[str] = YEARS_2011_2013
 ) -> None:
@@ -434,3 +453,22 @@ c AS (SELECT k.area, k.year, src.source,
 SELECT area, year, source, n_rows, CASE WHEN n_rows = 0 THEN 'missing' ELSE 'duplicate' END AS status
 FROM c WHERE n_rows <> 1
 """
+
+CRIME_UNEMPLOYMENT_AUDIT_SQL = """
+WITH s AS (
+  SELECT area, year, 'violent' AS source FROM yearly_series
+  WHERE series = 'Violent crimes' AND year IN ('2011', '2012', '2013')
+  UNION ALL
+  SELECT area, year, 'non_violent' FROM yearly_series
+  WHERE series = 'Non violent crimes' AND year IN ('2011', '2012', '2013')
+  UNION ALL
+  SELECT area, split_part(period, '-', 2), 'unemployment' FROM indicators
+  WHERE contains(period, 'Calendar') AND NOT contains(period, 'Fiscal')
+    AND split_part(period, '-', 2) IN ('2011', '2012', '2013')),
+k AS (SELECT DISTINCT area, year FROM s),
+c AS (SELECT k.area, k.year, src.source,
+             (SELECT count(*) FROM s WHERE s.area = k.area AND s.year = k.year AND s.source = src.source) AS n_rows
+      FROM k, (SELECT unnest(['unemployment', 'non_violent', 'violent']) AS source) src)
+SELECT area, year, source, n_rows, CASE WHEN n_rows = 0 THEN 'missing' ELSE 'duplicate' END AS status
+FROM c WHERE n_rows <> 1
+"""

@@ -42,3 +42,9 @@ def test_audit_and_quarantines_match_sql(spark, request, which):
         incidents.incident_counts_quarantine(spark, tables_dir), incidents.INCIDENT_COUNTS_QUARANTINE_SQL, tables_dir
     )
     assert_same_rows(series.union_series_sources(spark, tables_dir), series.UNION_SERIES_SOURCES_SQL, tables_dir)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_three_way_audit_matches_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(r.crime_unemployment_audit(spark, tables_dir), r.CRIME_UNEMPLOYMENT_AUDIT_SQL, tables_dir)
