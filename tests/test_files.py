@@ -247,3 +247,21 @@ def test_header_only_inputs_give_empty_results(spark):
         fh.write("year,c1,ethnicity,name\n")
     df = files.name_frequency_from_file(spark, names)
     assert df.count() == 0 and df.columns == ["first_name", "n"]
+
+
+def test_scan_sources_reads_each_input_with_its_own_shape(spark, inputs):
+    from tallyline.sources.tables import scan_csv, scan_sources
+
+    series = files.SERIES_FILE
+    got = scan_sources(
+        spark,
+        {
+            "violent": (inputs["violent"], series, {"fmt": "csv"}, lambda df: df.where(F.col("value").isNotNull())),
+            "poverty": (inputs["poverty"], series, {"fmt": "csv"}, None),
+            "indicators": (inputs["indicators_semicolon"], files.INDICATORS_FILE, {"fmt": "csv", "sep": ";"}, None),
+        },
+    )
+    assert got["violent"].count() == 3
+    assert got["poverty"].count() == 4
+    assert got["indicators"].where(F.col("period") == "Fiscal Year-2021").first()["debt"] == "$450 "
+    assert scan_csv(spark, inputs["names"], files.NAMES_FILE).count() == 8
