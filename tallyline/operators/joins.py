@@ -35,12 +35,14 @@ def join_outer(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
 def _tagged_values(
     sources: Mapping[str, DataFrame], keys: list[str], values: Mapping[str, Sequence[str]]
 ) -> DataFrame:
+    types = {(src, v): sources[src].schema[v].dataType for src, vals in values.items() for v in vals}
     parts = []
     for name, df in sources.items():
         cols = [F.col(k) for k in keys] + [F.lit(name).alias("_source")]
         for src, vals in values.items():
             for v in vals:
-                cols.append((F.col(v) if src == name else F.lit(None).cast("string")).alias(f"{src}__{v}"))
+                own = F.col(v) if src == name else F.lit(None).cast(types[(src, v)])
+                cols.append(own.alias(f"{src}__{v}"))
         parts.append(df.select(*cols))
     out = parts[0]
     for p in parts[1:]:
@@ -61,7 +63,8 @@ def join_many(
     source has exactly one row in each; ``'drop'`` keeps only such keys.
     ``values`` names the columns to carry from each source (default: all
     non-key columns).  Strict modes return the plain column names when they
-    are unique across sources and ``<source>__<column>`` otherwise.
+    are unique across sources and ``<source>__<column>`` otherwise.  A key
+    with a null part never matches, so strict modes treat it as failing.
     """
     if strict not in STRICT_MODES:
         raise ValueError(f"strict must be one of {STRICT_MODES}")
@@ -83,6 +86,8 @@ def join_many(
     ]
     grouped = tagged.groupBy(*keys).agg(*counts, *vals)
     all_ok = F.lit(True)
+    for k in keys:
+        all_ok = all_ok & F.col(k).isNotNull()
     for n in sources:
         all_ok = all_ok & (F.col(f"_n_{n}") == 1)
     if strict == "fail":

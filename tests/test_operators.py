@@ -129,3 +129,13 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 << 40, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_strict_join_keeps_value_types_and_rejects_null_keys(spark):
+    left = spark.createDataFrame([("2011", 1), (None, 2)], "year string, a int")
+    right = spark.createDataFrame([("2011", 1.5), (None, 2.5)], "year string, b double")
+    got = join_pair(left, right, "year", strict="drop")
+    assert dict(got.dtypes) == {"year": "string", "a": "int", "b": "double"}
+    assert [tuple(r) for r in got.collect()] == [("2011", 1, 1.5)]
+    with pytest.raises(Exception, match="exactly one row"):
+        join_pair(left, right, "year", strict="fail").collect()
