@@ -75,9 +75,14 @@ def stream_latest_name_counts(
     order = [F.col("published_at"), F.col("births"), F.coalesce(F.col("rank"), F.lit(-1))]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, typed_name_rows(batch), target, NAME_KEY, order, NAME_COLUMNS, ["year"])
-        bad = batch.where(~F.coalesce(is_valid_name_row(), F.lit(False))).withColumn("reason", name_rule())
-        write_batch_partition(bad, quarantine, batch_id)
+        # The batch feeds two outputs; keep it instead of reading its files twice.
+        batch = batch.persist()
+        try:
+            merge_latest(spark, typed_name_rows(batch), target, NAME_KEY, order, NAME_COLUMNS, ["year"])
+            bad = batch.where(~F.coalesce(is_valid_name_row(), F.lit(False))).withColumn("reason", name_rule())
+            write_batch_partition(bad, quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(apply), f"{state_dir}/checkpoint")
     return spark.read.parquet(target).select(*NAME_COLUMNS)
