@@ -29,6 +29,7 @@ from tallyline.sources.schemas import NAME_KEY
 from tallyline.sources.tables import read_table
 from tallyline.streaming.tables import merge_latest, read_if_exists
 
+
 def ts(v: dt.datetime) -> F.Column:
     """A timestamp literal without time zone, independent of the session time zone."""
     return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
