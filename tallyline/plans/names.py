@@ -419,6 +419,7 @@ def approx_heavy_hitter_names(
 # ---------------------------------------------------------------- SQL of the same results
 # Used to check the jobs against another engine over the same tables.
 
+
 def _valid_names_cte(published_until: str | None = None) -> str:
     until = f"published_at <= TIMESTAMP '{published_until}' AND " if published_until else ""
     return rf"""

@@ -246,8 +246,8 @@ def poverty_unemployment(
     )
 
 
-# Text forms of the aligned-series reports (the value after the keys).
 def violent_unemployment_text() -> F.Column:
+    """Report text: ``Violent crimes rate: {violent_rate}% Unemployment rate: {unemployment_rate}``."""
     return F.concat(
         label_value(F.coalesce("violent_rate", F.lit("null")), "Violent crimes rate: ", "%"),
         label_value(F.coalesce("unemployment_rate", F.lit("null")), " Unemployment rate: "),
@@ -255,6 +255,7 @@ def violent_unemployment_text() -> F.Column:
 
 
 def crime_unemployment_text() -> F.Column:
+    """Report text: unemployment, then non-violent and violent crime rates with ``%``."""
     return F.concat(
         label_value(F.coalesce("unemployment_rate", F.lit("null")), "Unemployment rate: "),
         label_value(F.coalesce("non_violent_rate", F.lit("null")), " Non violent crimes rate: ", "%"),
