@@ -82,15 +82,16 @@ def _files(spark, args) -> None:
 def _load(spark, args) -> None:
     from tallyline.plans import catalog, incidents, landing, names
 
+    quarantine = args.quarantine or args.out.rstrip("/") + "_quarantine"
     if args.table == "name_counts":
-        names.write_name_counts(spark, args.tables, args.out, args.quarantine)
+        names.write_name_counts(spark, args.tables, args.out, quarantine)
     elif args.table == "incident_counts":
-        incidents.write_incident_counts(spark, args.tables, args.out, args.quarantine)
+        incidents.write_incident_counts(spark, args.tables, args.out, quarantine)
     elif args.table == "catalog_entries":
         catalog.write_catalog_entries(spark, args.tables, args.out)
     elif args.table == "source_lines":
         landing.write_landed_files(
-            spark, args.tables, f"{args.out}/yearly_series", f"{args.out}/indicators", args.quarantine
+            spark, args.tables, f"{args.out}/yearly_series", f"{args.out}/indicators", quarantine
         )
     else:
         raise SystemExit(f"no loader for {args.table}")
@@ -123,7 +124,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("table")
     load.add_argument("--tables", required=True)
     load.add_argument("--out", required=True)
-    load.add_argument("--quarantine")
+    load.add_argument("--quarantine", help="rejected rows (default: <out>_quarantine)")
 
     st = sub.add_parser("stream", help="run a streaming job over the available input")
     st.add_argument("job")
