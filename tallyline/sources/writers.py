@@ -70,6 +70,12 @@ def write_table(
     """
     if not _is_replaceable(df, path):
         raise FileExistsError(f"{path} exists and is not a table written by a previous run")
+    if partition_by:
+        # Range-partition on the partition columns and a row hash first, so
+        # each task holds (nearly) one partition value and writes one file,
+        # instead of every task writing a small file into every folder.
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], row_hash)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
