@@ -29,6 +29,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    # One partition value per task (mostly), so each rewritten folder gets few files.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    df = df.repartitionByRange(*[F.col(c) for c in partition_by], row_hash)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
