@@ -1,4 +1,11 @@
-"""Reusable DataFrame operators."""
+"""Reusable DataFrame operators.
+
+* ``relational`` -- filters, constants, counts, sums, guarded collection, pivots, sorts, unions
+* ``joins``      -- plain, derived-key, outer and strict multi-source joins; key audits
+* ``latest``     -- latest or earliest row per key; exact-duplicate counts
+* ``topk``       -- salted top-k per group
+* ``graph``      -- connected components by label propagation
+"""
 
 from tallyline.operators.joins import (
     audit_join_keys,
