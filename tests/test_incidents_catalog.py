@@ -28,3 +28,33 @@ CASES = [
 def test_job_matches_sql(spark, request, job, sql, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir, tol=1e-9)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_loads_account_for_every_input_row(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from tallyline.plans import names
+    from tallyline.plans.common import is_valid_name_row
+    from tallyline.sources.tables import read_table
+
+    tables_dir = request.getfixturevalue(which)
+    raw = read_table(spark, tables_dir, "name_counts")
+    valid_raw = raw.where(F.coalesce(is_valid_name_row(), F.lit(False)))
+    repeats = valid_raw.count() - valid_raw.distinct().count()
+    kept = names.load_name_counts(spark, tables_dir).count()
+    bad = names.name_counts_quarantine(spark, tables_dir).count()
+    assert kept + bad + repeats == raw.count()
+    rules = {r["rule"]: r["rows"] for r in names.name_counts_rule_violations(spark, tables_dir).collect()}
+    reasons = {r["reason"]: r["count"] for r in names.name_counts_quarantine(spark, tables_dir).groupBy("reason").count().collect()}
+    assert rules == reasons
+
+    inc = read_table(spark, tables_dir, "incident_counts")
+    valid_inc = inc.where(F.col("year").rlike(r"^[0-9]{4}\z"))
+    inc_repeats = valid_inc.count() - valid_inc.distinct().count()
+    assert (
+        i.load_incident_counts(spark, tables_dir).count()
+        + i.incident_counts_quarantine(spark, tables_dir).count()
+        + inc_repeats
+        == inc.count()
+    )
