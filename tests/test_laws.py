@@ -56,3 +56,28 @@ def test_as_of_after_last_publication_equals_upsert(spark, odd_dir):
 
     later = names.name_counts_as_of(spark, odd_dir, dt.datetime(2100, 1, 1))
     assert rows_of(later) == rows_of(names.latest_name_counts(spark, odd_dir))
+
+
+def test_totals_cover_the_table(spark, odd_dir):
+    from tallyline.functions.folding import fold_value
+
+    n_rows = read_table(spark, odd_dir, "name_counts").count()
+    assert names.ethnicity_label_counts(spark, odd_dir).agg(F.sum("rows")).first()[0] == n_rows
+    assert abs(names.rows_per_area(spark, odd_dir).agg(F.sum("name_share")).first()[0] - 1.0) < 1e-9
+    n_catalog = read_table(spark, odd_dir, "catalog_entries").count()
+    assert catalog.catalog_classes_per_family(spark, odd_dir).agg(F.sum("rows")).first()[0] == n_catalog
+    raw = read_table(spark, odd_dir, "name_counts").where(
+        F.col("year").rlike(r"^[0-9]{4}\z") & F.col("first_name").isNotNull()
+    )
+    distinct_folded = {fold_value(r[0]) for r in raw.select("first_name").distinct().collect()} - {""}
+    assert names.new_names_by_year(spark, odd_dir).agg(F.sum("new_names")).first()[0] == len(distinct_folded)
+
+
+def test_strict_join_succeeds_exactly_for_all_ok_keys(spark, odd_dir):
+    from tallyline.plans import series
+
+    audit = series.audit_series_keys(spark, odd_dir)
+    bad = {(r["area"], r["year"]) for r in audit.where(F.col("status") != "ok").collect()}
+    every = {(r["area"], r["year"]) for r in audit.collect()}
+    joined = {(r["area"], r["year"]) for r in series.strict_series_join(spark, odd_dir).collect()}
+    assert joined == {k for k in every - bad if k[1] is not None}
