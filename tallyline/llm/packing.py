@@ -68,29 +68,18 @@ def reading_order(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, c
     """
     shard = Shard(docs, idf, mean_length)
     unused = np.ones(len(docs), bool)
-    filled = carried % window
-    seed = None
+    filled = carried
     for first in range(len(docs)):
-        if not unused[first]:
-            continue
-        queue = [first] if seed is None else shard.neighbours(seed, unused)
+        queue = np.array([first]) if unused[first] else []
         while len(queue):
-            full = False
             for doc in map(int, queue):
                 unused[doc] = False
                 yield doc
-                seed = doc
                 filled += len(docs[doc])
                 if filled >= window:
                     filled %= window
-                    full = True
                     break
-            queue = shard.neighbours(seed, unused) if full or len(queue) else []
-        if unused[first]:
-            unused[first] = False
-            yield first
-            seed = first
-            filled = (filled + len(docs[first])) % window
+            queue = shard.neighbours(doc, unused)
 
 
 def _shards(rows: Iterable[tuple], shard_ids: int) -> Iterator[list[tuple]]:
