@@ -1,16 +1,14 @@
 """Connected components of a graph given as an edge table.
 
-Minimum-label propagation with pointer jumping: each round every node takes
-the smallest label among itself and its neighbours, then the label of its
-label.  Labels only decrease and stay inside the component, so at the fixed
-point every node carries the smallest node id of its component.  Pointer
-jumping shortens long chains to a logarithmic number of rounds in practice.
-
-Each round is a pair of joins and one partially combined aggregate; the
-driver only checks whether any label changed.  Labels are persisted each
-round and checkpointed every ``checkpoint_interval`` rounds (as iterative
-graph algorithms in Spark usually do), which bounds the lineage: a lost
-executor recomputes at most that many rounds from the last checkpoint.
+Each round rewires the edges around two stars: first every node links its
+larger neighbours to the smallest node it knows, then every node links itself
+and its smaller neighbours to the smallest of them.  Paths shorten by about
+half each time, so a chain of n nodes takes some log n rounds wherever its
+smallest node sits, and no step gathers a node's neighbours in one place.
+
+Each round's edges are checkpointed, which cuts the lineage and lets the run
+go on after an executor is lost; the driver only compares their count and
+checksum with those of the round before.
 """
 
 from __future__ import annotations
@@ -21,44 +19,39 @@ from pyspark.sql import functions as F
 from tallyline.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    spark: SparkSession,
-    edges: DataFrame,
-    nodes: DataFrame | None = None,
-    max_rounds: int = 200,
-    checkpoint_interval: int = 4,
-) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and all its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least")).select("src", F.least("src", "_least").alias("_least"))
+    return both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these; ``src`` is the larger end."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = edges.join(least, "src").where("dst != _least").select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("_least").alias("dst"))).distinct()
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``[node, component]`` for every node, component = smallest node id.
 
     ``edges`` has columns ``src`` and ``dst`` (treated as undirected);
-    ``nodes`` (column ``node``) adds isolated nodes.
+    ``nodes`` (column ``node``) adds isolated nodes.  Edges with a null end
+    don't count.
     """
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = both.checkpoint()
-    node_ids = both.select(F.col("src").alias("node"))
-    if nodes is not None:
-        node_ids = node_ids.unionByName(nodes.select("node"))
-    labels = node_ids.distinct().select("node", F.col("node").alias("label")).persist()
-    for round_no in range(1, max_rounds + 1):
-        via_edges = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        hooked = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
-        )
-        if round_no % checkpoint_interval == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.persist()
-        previous = labels.withColumnRenamed("label", "_old")
-        changed = jumped.join(previous, "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ends = edges.where("src is not null and dst is not null")
+    loops = ends.where("src = dst").select(F.col("src").alias("node"))
+    links = ends.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst") % (1 << 30))).first()
+        if state == before:
+            break
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+    found = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    alone = loops if nodes is None else loops.unionByName(nodes.select("node"))
+    roots = found.select(F.col("component").alias("node")).unionByName(alone).distinct()
+    return found.unionByName(roots.join(found.select("node"), "node", "left_anti").select("node", F.col("node").alias("component")))
