@@ -22,10 +22,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_FOLDED = _BYTES[_LOWER]
+_FOLDED = BYTE_HASHES[_LOWER]
 
 
 class _Powers:
@@ -59,7 +59,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         return np.zeros(0, np.uint64)
     up, down = _Powers.of(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _BYTES)[data] * up, out=sums[1:])
+    np.cumsum((_FOLDED if fold_case else BYTE_HASHES)[data] * up, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
