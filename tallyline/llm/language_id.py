@@ -181,6 +181,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return given.mapInArrow(predicted, schema)
 
 
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """Drop documents whose language can't be told; where ``lang`` is null, fill in the prediction."""
+    known = identify_languages(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[f"`{c}`" for c in docs.columns])
+
+
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language by a model that has seen four fifths of the labelled ones."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text", "lang")

@@ -293,6 +293,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut, schema)
 
 
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from the texts; characters that a cut splits go, too.  Null texts stay null."""
+    names, text = docs.columns, docs.columns.index("text")
+
+    def decoded(batches):
+        for batch in batches:
+            *columns, kept = batch.columns
+            columns[text] = pa.array([k.as_py().decode("utf-8", "ignore") if t.is_valid else None for t, k in zip(columns[text], kept)], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return remove_repeated_passages(docs).select(*[f"`{c}`" for c in names], F.col("kept").alias("_kept")).mapInArrow(decoded, docs.schema)
+
+
 def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document's bytes once repeated passages are gone."""
     cut = remove_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
