@@ -38,6 +38,7 @@ from tallyline.session import new_state_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6
+BLOCK = 2048
 SIMILARITY = 0.8
 STANDARD_ERROR = (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -109,13 +110,46 @@ def _sketched(rows: Iterable[tuple]) -> Iterator[tuple]:
 _AGREEING = pa.schema([("src", pa.binary()), ("dst", pa.binary())])
 
 
+LEAST_EQUAL = (SIMILARITY - 2 * STANDARD_ERROR) * BANDS * ROWS
+
+
 def _agreeing(rows: Iterable[tuple]) -> Iterator[tuple]:
-    least = (SIMILARITY - 2 * STANDARD_ERROR) * BANDS * ROWS
     for a, b, sketch_a, sketch_b in rows:
-        if np.count_nonzero(np.frombuffer(sketch_a, "<u2") == np.frombuffer(sketch_b, "<u2")) >= least:
+        if np.count_nonzero(np.frombuffer(sketch_a, "<u2") == np.frombuffer(sketch_b, "<u2")) >= LEAST_EQUAL:
             yield a, b
 
 
+def _joining(table: pa.Table) -> pa.Table:
+    """Links between texts of one block that join parts which are still unconnected."""
+    keys = table.column("text_key").to_pylist()
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(len(keys), -1)
+    part = np.unique(np.array([p.hex() for p in table.column("part").to_pylist()]), return_inverse=True)[1]
+    found = []
+    for k in range(len(keys) - 1):
+        others = np.flatnonzero(part[k + 1:] != part[k]) + k + 1
+        near = others[np.count_nonzero(sketches[others] == sketches[k], axis=1) >= LEAST_EQUAL]
+        for other in near:
+            if part[other] != part[k]:
+                found.append((keys[k], keys[other]))
+                part[part == part[other]] = part[k]
+    return pa.Table.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], schema=_AGREEING)
+
+
+def _links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts (``band``, ``text_key``, ``part``) that share a band but not a part.
+
+    The texts of a band are compared in pairs of blocks, so that a task holds
+    at most about ``2 * BLOCK`` of them; only links leave it, not pairs.
+    """
+    size = members.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.count("*").alias("n")).where("a != b")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("text_key"), blocks).cast("int").alias("own")
+    dealt = members.join(size.select("band", "n"), "band").select("band", "text_key", "part", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return dealt.join(texts.select("text_key", "sketch"), "text_key").select(
+        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "text_key", "part", "sketch"
+    ).groupBy("band", "one", "two").applyInArrow(_joining, "src binary, dst binary")
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the candidate pairs whose sketches agree enough."""
     sketch = lambda end: texts.select(F.col("text_key").alias(end), F.col("sketch").alias(f"{end}_sketch"))
@@ -150,10 +184,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     member = crowded.where("text_key != leader").join(parts, F.col("text_key") == F.col("node"), "left").select(
         "band", "text_key", F.coalesce("component", "text_key").alias("part")
     )
-    split = member.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("band")
-    apart = member.join(split, "band")
-    pairs = apart.alias("x").join(apart.alias("y"), "band").where("x.part < y.part").select(F.col("x.text_key").alias("src"), F.col("y.text_key").alias("dst"))
-    more = kept(_links(pairs, texts), "more_links")
+    more = kept(_links_across(member, texts), "more_links")
     if not more.isEmpty():
         parts = connected_components(spark, links.unionByName(more))
 

@@ -1,7 +1,7 @@
 """Packing documents into training windows beside their lexical neighbours.
 
 Documents are encoded once.  Each task then holds an inverted BM25 index over
-a shard of the corpus (a few million ids).  A document seeds a window; the
+a shard of the corpus (two million ids).  A document seeds a window; the
 index returns the unused documents most like it, which fill the window in
 order of score.  The one that reaches past the end is cut there, and its rest
 seeds the next window, so windows are full.  What is left at the end of a
@@ -27,7 +27,7 @@ from tallyline.llm.tokens import END_ID, encoder
 from tallyline.session import new_state_dir
 
 WINDOW = 4096
-SHARD_IDS = 4 << 20
+SHARD_IDS = 2 << 20
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 

@@ -239,9 +239,6 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return whole.unionByName(contexts.groupBy("bucket").applyInArrow(_compare, SPANS))
 
 
-_CUT = pa.schema([("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
-
-
 def cut_spans(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     """The bytes outside all spans, how many went and in how many runs."""
     kept, done, removed, runs = [], 0, 0, 0
@@ -261,49 +258,55 @@ def cut_spans(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int
     return b"".join(kept), removed, runs
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with the remaining bytes as ``kept`` (binary), and ``n_bytes``, ``n_removed``, ``n_spans``.
+_CUT_COLUMNS = ("kept", "n_bytes", "n_removed", "n_spans")
 
-    A cut may fall inside a character, so the remaining bytes need not be
-    valid text.
-    """
-    keyed = docs.withColumns({
-        "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_hash": F.xxhash64(F.coalesce("text", F.lit(""))),
-    })
-    texts = keyed.select(F.col("_doc").alias("doc"), F.col("_hash").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(texts.select("doc", "text_hash", "text"))
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """Each document's other columns as ``row``, its ``text`` and what is left of it."""
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row")
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(others, "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64(text).alias("text_hash"))
+    spans = repeated_spans(keyed.select("doc", "text_hash", F.coalesce("text", F.lit("")).alias("text")))
     # A document's spans are at most as many as its anchors, so this list is bounded by its text.
-    by_doc = spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    joined = keyed.join(by_doc, (F.col("_doc") == F.col("doc")) & (F.col("_hash") == F.col("text_hash")), "left").drop("doc", "text_hash", "_doc", "_hash")
-    names = joined.columns
-    text, found = names.index("text"), names.index("_spans")
-    schema = docs.select(*[f"`{c}`" for c in docs.columns]).withColumns({"kept": F.lit(b""), **{n: F.lit(0).cast("long") for n in ("n_bytes", "n_removed", "n_spans")}}).schema
+    by_doc = spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    joined = keyed.join(by_doc, ["doc", "text_hash"], "left").select("row", "text", "spans")
+    schema = joined.select("row", "text", F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in _CUT_COLUMNS[1:]]).schema
 
     def cut(batches):
         for batch in batches:
-            rows = []
-            for t, spans in zip(batch.column(text), batch.column(found)):
+            row, texts, found = batch.columns
+            cuts = []
+            for t, spans in zip(texts, found):
                 raw = (t.as_py() or "").encode()
-                rows.append((len(raw), *cut_spans(raw, [(s["start"], s["stop"]) for s in spans.as_py() or []])))
-            kept = [pa.array([r[1] for r in rows], pa.binary())] + [pa.array([r[k] for r in rows], pa.int64()) for k in (0, 2, 3)]
-            yield pa.RecordBatch.from_arrays(
-                [c for k, c in enumerate(batch.columns) if k != found] + kept, names=[n for n in names if n != "_spans"] + ["kept", "n_bytes", "n_removed", "n_spans"]
-            )
+                kept, removed, runs = cut_spans(raw, [(s["start"], s["stop"]) for s in spans.as_py() or []])
+                cuts.append((kept, len(raw), removed, runs))
+            columns = [pa.array([c[k] for c in cuts], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([row, texts, *columns], names=["row", "text", *_CUT_COLUMNS])
 
     return joined.mapInArrow(cut, schema)
 
 
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the remaining bytes as ``kept`` (binary), and ``n_bytes``, ``n_removed``, ``n_spans``.
+
+    A cut may fall inside a character, so the remaining bytes need not be
+    valid text.
+    """
+    return _without_repeats(docs).select("row.doc_id", *_CUT_COLUMNS)
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from the texts; characters that a cut splits go, too.  Null texts stay null."""
-    names, text = docs.columns, docs.columns.index("text")
+    cut = _without_repeats(docs)
 
     def decoded(batches):
         for batch in batches:
-            *columns, kept = batch.columns
-            columns[text] = pa.array([k.as_py().decode("utf-8", "ignore") if t.is_valid else None for t, k in zip(columns[text], kept)], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            row, text, kept = batch.columns
+            left = [k.as_py().decode("utf-8", "ignore") if t.is_valid else None for t, k in zip(text, kept)]
+            yield pa.RecordBatch.from_arrays([row, pa.array(left, pa.string())], names=["row", "text"])
 
-    return remove_repeated_passages(docs).select(*[f"`{c}`" for c in names], F.col("kept").alias("_kept")).mapInArrow(decoded, docs.schema)
+    texts = cut.select("row", "text", "kept").mapInArrow(decoded, cut.select("row", "text").schema)
+    return texts.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

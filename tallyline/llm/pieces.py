@@ -38,7 +38,7 @@ from tallyline.llm.common import batches_of, read_documents, rows_in
 CHUNK = 16384
 SPACE = "▁"
 _NEVER = -1e30
-_MOST_WORDS = 500_000
+_MOST_WORDS = 250_000
 
 
 def default_pieces() -> str:

@@ -181,9 +181,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         "concat(s.parts, array(substring(text, s.done + 1, x.start - s.done), concat('<', x.kind, '>')))) as parts)"
     )
     masked = f"aggregate(found, struct(0 as done, cast(array() as array<string>) as parts), (s, x) -> {step}, s -> concat(array_join(s.parts, ''), substring(text, s.done + 1)))"
-    found = find_personal_data(docs.withColumn("_null", F.col("text").isNull()))
-    text = F.when(F.col("_null"), F.lit(None)).when(F.size("found") == 0, F.col("text")).otherwise(F.expr(masked))
-    return found.withColumn("text", text).drop("_null", "base", "found")
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row")
+    found = find_personal_data(docs.select(others, "text", F.col("text").isNull().alias("missing")))
+    text = F.when(F.col("missing"), F.lit(None)).when(F.size("found") == 0, F.col("text")).otherwise(F.expr(masked))
+    return found.select(*[text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _listed(spans: str) -> str:

@@ -11,8 +11,8 @@ from functools import lru_cache
 END_ID = 2
 # Latin letters, then ASCII marks other than the apostrophe, which starts contractions.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-_MOST_WORDS = 500_000
-_MOST_STEMS = 800_000
+_MOST_WORDS = 250_000
+_MOST_STEMS = 400_000
 _LONGEST_WORD = 64
 
 
