@@ -24,10 +24,15 @@ from tallyline.session import build_session
 
 
 def _params(items: list[str]) -> dict:
+    """Job parameters from ``name=value`` texts: a list for ``years``, a date for ``as_of``, else by their form."""
     out: dict = {}
     for item in items or []:
         key, _, value = item.partition("=")
-        if "," in value:
+        if key == "as_of":
+            out[key] = dt.datetime.fromisoformat(value)
+        elif key == "separator":
+            out[key] = value
+        elif "," in value or key == "years":
             out[key] = tuple(value.split(","))
         elif value.isdigit():
             out[key] = int(value)

@@ -97,9 +97,19 @@ def load_yearly_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``[area, series, line_number, year, value, target]`` parsed from landed series files.
 
     The header line and empty lines are skipped; missing trailing fields and
-    empty fields are null; text is otherwise unchanged.
+    empty fields are null; text is otherwise unchanged.  Lines with more than
+    three fields are left to ``series_file_rejects``.
     """
     parsed = _series_lines(spark, tables_dir)
+    return _series_fields(parsed.where(F.size("_f") <= len(SERIES_FILE_FIELDS)))
+
+
+def all_series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``load_yearly_series_files``, with the first three fields of longer lines, too."""
+    return _series_fields(_series_lines(spark, tables_dir))
+
+
+def _series_fields(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "area",
         "series",

@@ -10,6 +10,7 @@ aggregate, never over raw rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -187,8 +188,8 @@ def late_name_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid rows, typed (year int, births bigint, rank int or null)."""
-    return typed_name_rows(_names(spark, tables_dir)).distinct()
+    """Valid rows, typed (year int, births bigint, rank int or null); exact repeats of a raw row are kept once."""
+    return typed_name_rows(_names(spark, tables_dir).distinct())
 
 
 def name_counts_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,13 +227,15 @@ def upsert_name_counts(
     tables_dir: str,
     target: str | None = None,
     ledger: str | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """Merge the table into a stored target by natural key and return the target.
 
     The table is applied as one batch through the same ledgered merge that
     takes later batches (``apply_name_count_batches``): the target keeps the
     latest valid row per key, partitions are rewritten only where the batch
-    has rows, and a batch already in the ledger is skipped.  Without a
+    has rows.  Name a ``batch`` to have it skipped once it is in the ledger;
+    without a name every call merges, which adds only what is new.  Without a
     target, a fresh one is made under the session's checkpoint folder.
     """
     from tallyline.session import new_state_dir
@@ -242,7 +245,7 @@ def upsert_name_counts(
         state = new_state_dir(spark, "upsert_name_counts")
         target, ledger = f"{state}/target", f"{state}/ledger"
     ledger = ledger or f"{target.rstrip('/')}_ledger"
-    batch = f"name_counts@{tables_dir.rstrip('/')}"
+    batch = batch or f"name_counts@{uuid.uuid4().hex}"
     return apply_name_count_batches(spark, [(batch, _names(spark, tables_dir))], target, ledger)
 
 
@@ -523,8 +526,8 @@ FROM r GROUP BY area, year HAVING count(*) FILTER (WHERE late) > 0
 """
 
 LOAD_NAME_COUNTS_SQL = f"""
-WITH {_VALID_NAMES}
-SELECT DISTINCT * FROM valid
+WITH name_counts AS (SELECT DISTINCT * FROM main.name_counts), {_VALID_NAMES}
+SELECT * FROM valid
 """
 
 NAME_COUNTS_RULE_VIOLATIONS_SQL = r"""

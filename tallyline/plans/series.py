@@ -27,7 +27,7 @@ from tallyline.functions.parsing import (
 from tallyline.operators.joins import audit_join_keys
 from tallyline.operators.relational import collect_by, pivot_by_source, union_sources
 from tallyline.plans.common import NON_VIOLENT, POVERTY, VIOLENT, calendar_indicators
-from tallyline.plans.landing import load_yearly_series_files
+from tallyline.plans.landing import all_series_lines
 from tallyline.sources.tables import read_table
 
 PLAIN_RATE = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
@@ -192,8 +192,8 @@ def crime_unemployment_correlation(spark: SparkSession, tables_dir: str) -> Data
     violent = (
         series.where((F.col("series") == VIOLENT) & is_year4("year") & F.col("value").rlike(PLAIN_RATE))
         .groupBy("area", "year")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value").cast("decimal(11,2)")).alias("x"))
-        .where(F.col("_n") == 1)
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value").try_cast("decimal(11,2)")).alias("x"))
+        .where((F.col("_n") == 1) & F.col("x").isNotNull())
         .drop("_n")
     )
     cal = calendar_indicators(_indicators(spark, tables_dir, ["period", "unemployment_rate", "area"]))
@@ -324,7 +324,7 @@ def union_series_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "area", "series", "year", empty_as_null("value").alias("value"),
         empty_as_null("target").alias("target"),
     )
-    files = load_yearly_series_files(spark, tables_dir).drop("line_number")
+    files = all_series_lines(spark, tables_dir).drop("line_number")
     return union_sources({"table": table, "files": files}).select(
         "source", "area", "series", "year", "value", "target"
     )
@@ -434,7 +434,7 @@ FROM one a JOIN one b ON a.area = b.area AND b.year = a.year - 1
 """
 
 CRIME_UNEMPLOYMENT_CORRELATION_SQL = f"""
-WITH v AS (SELECT area, year, max(CAST(value AS DECIMAL(11,2))) AS x FROM yearly_series
+WITH v AS (SELECT area, year, max(TRY_CAST(value AS DECIMAL(11,2))) AS x FROM yearly_series
            WHERE series = 'Violent crimes' AND regexp_full_match(year, '[0-9]{{4}}')
              AND regexp_full_match(value, '-?[0-9]+(\\.[0-9]{{1,2}})?')
            GROUP BY 1, 2 HAVING count(*) = 1),

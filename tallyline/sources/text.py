@@ -68,9 +68,10 @@ def split_quoted(c: Column, sep: str) -> Column:
     removed and a doubled quote inside stands for one quote.  Empty fields
     stay empty text.
     """
+    # Each field follows a separator, one put in front included.  Quantifiers never back up, so time is linear.
     s = re.escape(sep)
-    outside_quotes = s + r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-    raw = F.split(c, outside_quotes, -1)
+    field = s + r'("[^"]*+(?:""[^"]*+)*+"(?=' + s + r'|\z)|[^' + s + r']*+)'
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(field), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(

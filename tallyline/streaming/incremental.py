@@ -99,6 +99,8 @@ def run_name_frequency_increment(
 def read_name_frequency_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """``[first_name, n]`` as of the latest committed mark."""
     stored = _read_store(spark, store_dir)
+    if stored is None:
+        return spark.createDataFrame([], "first_name string, n bigint")
     latest = stored.select(F.max("mark")).scalar()
     return stored.where(F.col("mark") == latest).select("first_name", "n")
 

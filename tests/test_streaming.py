@@ -110,7 +110,9 @@ def test_upsert_rerun_leaves_target_unchanged(spark, small_dir):
     first = rows_of(names.upsert_name_counts(spark, small_dir, f"{state}/t", f"{state}/l"))
     assert first == rows_of(names.latest_name_counts(spark, small_dir))
     assert rows_of(names.upsert_name_counts(spark, small_dir, f"{state}/t", f"{state}/l")) == first
-    assert spark.read.parquet(f"{state}/l").count() == 1
+    for _ in range(2):  # a named batch is applied once
+        assert rows_of(names.upsert_name_counts(spark, small_dir, f"{state}/t", f"{state}/l", batch="first")) == first
+    assert spark.read.parquet(f"{state}/l").where("batch = 'first'").count() == 1
 
 
 def test_cutoffs_do_not_depend_on_session_time_zone(spark, odd_dir):
