@@ -4,7 +4,7 @@
 * ``joins``      -- plain, derived-key, outer and strict multi-source joins; key audits
 * ``latest``     -- latest or earliest row per key; exact-duplicate counts
 * ``topk``       -- salted top-k per group
-* ``graph``      -- connected components by label propagation
+* ``graph``      -- connected components by rewiring edges into stars
 """
 
 from tallyline.operators.joins import (

@@ -4,8 +4,8 @@ A merge rewrites only the partitions a batch touches (dynamic partition
 overwrite).  The merged rows are checkpointed before the write, which both
 cuts the lineage back to the files being replaced and lets a lost executor
 recompute from the checkpoint.  Merges are idempotent: applying the same
-batch twice leaves the target unchanged, so a replayed micro-batch after a
-failure is harmless.
+batch twice leaves the target unchanged.  Partitions are replaced in place, so
+a stop during the write can lose their rows; merge the source again then.
 """
 
 from __future__ import annotations
