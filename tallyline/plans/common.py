@@ -98,6 +98,7 @@ def typed_name_rows(names: DataFrame) -> DataFrame:
 
 
 NAME_COLUMNS = ("year", "gender", "ethnicity", "first_name", "births", "rank", "area", "published_at")
+NAME_TYPES = "year int, gender string, ethnicity string, first_name string, births bigint, rank int, area string, published_at timestamp_ntz"
 
 
 def latest_valid_names(names: DataFrame) -> DataFrame:

@@ -22,12 +22,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans.common import NAME_COLUMNS, typed_name_rows
+from tallyline.plans.common import NAME_COLUMNS, NAME_TYPES, typed_name_rows
 from tallyline.plans.reports import name_frequency
 from tallyline.session import ensure_checkpoint_dir, new_state_dir
 from tallyline.sources.schemas import NAME_KEY
 from tallyline.sources.tables import read_table
-from tallyline.streaming.tables import merge_latest, read_if_exists
+from tallyline.streaming.tables import merge_latest, read_if_exists, read_stored
 
 
 def ts(v: dt.datetime) -> F.Column:
@@ -149,16 +149,7 @@ def apply_name_count_batches(
     for name, rows in batches:
         if name in done:
             continue
-        merge_latest(spark, typed_name_rows(rows), target, NAME_KEY, order, NAME_COLUMNS, ["year"])
+        merge_latest(spark, typed_name_rows(rows), target, NAME_KEY, order, NAME_COLUMNS, "year")
         spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(ledger)
         done.add(name)
-    return spark.read.parquet(target).select(*NAME_COLUMNS)
-
-
-def upsert_name_counts_by_year_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply name_counts as one batch per publication year through the merge target."""
-    names = read_table(spark, tables_dir, "name_counts")
-    state = new_state_dir(spark, "upsert_name_counts")
-    years = [r["y"] for r in names.select(F.year("published_at").alias("y")).distinct().orderBy("y").collect()]
-    batches = ((f"published-{y}", names.where(F.year("published_at") == y)) for y in years)
-    return apply_name_count_batches(spark, batches, f"{state}/target", f"{state}/ledger")
+    return read_stored(spark, target, NAME_TYPES)

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the counting and merging jobs.
 
 Every job reads its table as a stream of appended files, keeps progress in a
-checkpoint folder under ``state_dir`` and publishes its result to a Parquet
+checkpoint folder under ``state_dir`` and publishes its result to a stored
 table after each micro-batch.  Restarting with the same ``state_dir``
 resumes where the last committed batch ended: Spark replays an uncommitted
 batch, and every publish step is idempotent, so rows are neither lost nor
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import is_year4, parse_int32
-from tallyline.plans.common import NAME_COLUMNS, is_valid_name_row, name_rule, typed_name_rows
+from tallyline.plans.common import NAME_COLUMNS, NAME_TYPES, is_valid_name_row, name_rule, typed_name_rows
 from tallyline.session import new_state_dir
 from tallyline.sources.schemas import NAME_KEY
 from tallyline.streaming.sources import read_table_stream
-from tallyline.streaming.tables import merge_latest, replace_rows, write_batch_partition
+from tallyline.streaming.tables import merge_latest, publish, read_stored, replace_rows, write_batch_partition
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -27,11 +27,11 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _publish_complete(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _publish_complete(spark: SparkSession, path: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        publish(spark, batch, path)
 
-    return publish
+    return apply
 
 
 def stream_name_frequency(
@@ -52,8 +52,8 @@ def stream_name_frequency(
         F.count(F.lit(1)).alias("n")
     )
     result = f"{state_dir}/result"
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(result)), f"{state_dir}/checkpoint")
-    return spark.read.parquet(result)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(spark, result)), f"{state_dir}/checkpoint")
+    return read_stored(spark, result, counts.schema)
 
 
 def stream_latest_name_counts(
@@ -78,14 +78,14 @@ def stream_latest_name_counts(
         # The batch feeds two outputs; keep it instead of reading its files twice.
         batch = batch.persist()
         try:
-            merge_latest(spark, typed_name_rows(batch), target, NAME_KEY, order, NAME_COLUMNS, ["year"])
+            merge_latest(spark, typed_name_rows(batch), target, NAME_KEY, order, NAME_COLUMNS, "year")
             bad = batch.where(~F.coalesce(is_valid_name_row(), F.lit(False))).withColumn("reason", name_rule())
             write_batch_partition(bad, quarantine, batch_id)
         finally:
             batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(apply), f"{state_dir}/checkpoint")
-    return spark.read.parquet(target).select(*NAME_COLUMNS)
+    return read_stored(spark, target, NAME_TYPES)
 
 
 def stream_incident_totals(
@@ -107,8 +107,8 @@ def stream_incident_totals(
         .agg(F.count(F.lit(1)).alias("reports"), F.sum(parse_int32("total").cast("bigint")).alias("incidents"))
     )
     result = f"{state_dir}/result"
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_complete(result)), f"{state_dir}/checkpoint")
-    return spark.read.parquet(result)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_complete(spark, result)), f"{state_dir}/checkpoint")
+    return read_stored(spark, result, totals.schema)
 
 
 def stream_weekly_incident_reports(
@@ -121,28 +121,36 @@ def stream_weekly_incident_reports(
     """Reports per seven-day window of ``reported_at`` and agency type.
 
     Windows start at 1970-01-01 00:00:00 and are closed at the start, open
-    at the end.  Updated windows are merged into the result after each
-    batch.  With ``lateness`` (for example ``'30 days'``) a watermark drops
-    reports older than that bound behind the latest seen, and only windows
-    that ended before it may then differ; without it nothing is dropped.
+    at the end.  Without ``lateness`` every report counts however late it is,
+    so no window is ever final and updated windows replace earlier ones.
+
+    With ``lateness`` (for example ``'30 days'``) a window is published once,
+    when it ended longer ago than that before the latest report seen; reports
+    for it that arrive later are dropped.  Younger windows follow in a later
+    run.  This needs a session in UTC, since event times carry no zone.
     """
+    if lateness and spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC", "Z"):
+        raise ValueError("lateness needs spark.sql.session.timeZone to be UTC")
     state_dir = state_dir or new_state_dir(spark, "stream_weekly_incident_reports")
     rows = read_table_stream(spark, tables_dir, "incident_counts", max_files_per_trigger)
     if lateness:
-        rows = rows.withWatermark("reported_at", lateness)
+        rows = rows.withColumn("reported_at", F.col("reported_at").cast("timestamp")).withWatermark("reported_at", lateness)
     weekly = rows.groupBy(F.window("reported_at", "7 days").alias("w"), "agency_type").agg(
         F.count(F.lit(1)).alias("reports")
     )
     shaped = weekly.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "agency_type", "reports"
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        "agency_type",
+        "reports",
     )
     result = f"{state_dir}/result"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         replace_rows(spark, batch, result, ["window_start", "agency_type"])
 
-    _run(shaped.writeStream.outputMode("update").foreachBatch(apply), f"{state_dir}/checkpoint")
-    return spark.read.parquet(result)
+    _run(shaped.writeStream.outputMode("append" if lateness else "update").foreachBatch(apply), f"{state_dir}/checkpoint")
+    return read_stored(spark, result, shaped.schema)
 
 
 def stream_catalog_new_entries(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tallyline.plans import catalog, names, reports
 from tallyline.sources.tables import read_table
-from tallyline.streaming import incremental, jobs
+from tallyline.streaming import incremental, jobs, tables
 
 
 def _split_tables(spark, src_dir, table, parts, seed=7):
@@ -137,3 +139,49 @@ def test_incremental_marks_do_not_depend_on_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", before)
     got = incremental.read_name_frequency_store(spark, store)
     assert rows_of(got) == rows_of(reports.name_frequency_report(spark, small_dir))
+
+
+def _weekly(spark, d, state):
+    return jobs.stream_weekly_incident_reports(spark, d, state, max_files_per_trigger=1)
+
+
+def _latest(spark, d, state):
+    return jobs.stream_latest_name_counts(spark, d, state, max_files_per_trigger=1)
+
+
+def _upsert(spark, d, state):
+    rows = read_table(spark, d, "name_counts")
+    batches = [(str(k), rows.where(F.abs(F.xxhash64("first_name", "births")) % 2 == k)) for k in (0, 1)]
+    return incremental.apply_name_count_batches(spark, batches, f"{state}/t", f"{state}/l")
+
+
+@pytest.mark.parametrize("step", ["_write_version", "_make_current"])
+@pytest.mark.parametrize("job, table, result", [(_weekly, "incident_counts", "result"), (_latest, "name_counts", "target"), (_upsert, "name_counts", "t")])
+def test_stop_during_second_change_loses_nothing(spark, odd_dir, monkeypatch, job, table, result, step):
+    d = _split_tables(spark, odd_dir, table, 2)
+    state = tempfile.mkdtemp(prefix="stopped-")
+    whole, calls = getattr(tables, step), []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            if step == "_write_version":  # some files are written before the stop
+                whole(args[0].limit(3), *args[1:])
+            raise RuntimeError("stopped")
+        whole(*args)
+
+    monkeypatch.setattr(tables, step, stopping)
+    with pytest.raises((RuntimeError, StreamingQueryException)):
+        job(spark, d, state)
+    monkeypatch.undo()
+    want = job(spark, d, tempfile.mkdtemp(prefix="unstopped-"))
+    assert 0 < tables.read_stored(spark, f"{state}/{result}", want.schema).count() <= want.count()
+    assert rows_of(job(spark, d, state)) == rows_of(want)
+
+
+def test_lateness_publishes_closed_windows_only(spark, odd_dir):
+    d = _split_tables(spark, odd_dir, "incident_counts", 1)
+    latest = read_table(spark, d, "incident_counts").select(F.max("reported_at")).first()[0]
+    everything = set(map(tuple, jobs.stream_weekly_incident_reports(spark, d).collect()))
+    closed = set(map(tuple, jobs.stream_weekly_incident_reports(spark, d, lateness="30 days").collect()))
+    assert closed == {r for r in everything if r[1] <= latest - dt.timedelta(days=30)} != set()
