@@ -1,12 +1,8 @@
-"""Top-k per group without gathering a hot group into one task.
+"""The first k rows of each group.
 
-A window partitioned by the group alone sends every row of a group to one
-task; when one group holds a large share of the data that task becomes the
-bottleneck.  ``top_k_per_group`` first ranks inside ``(group, salt)``
-partitions, where the salt is a hash of the item key, keeps k rows from
-each, and ranks the at most ``salt_buckets * k`` survivors per group in a
-second window.  Because each item lands in exactly one salt bucket, the
-result equals the exact top k.
+Spark keeps only the first k rows of a group in every task before it
+shuffles them, so a large group sends at most k rows from each task to the
+one that ranks it.
 """
 
 from __future__ import annotations
@@ -17,35 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    item: Sequence[str],
-    k: int,
-    rank_col: str = "rank_no",
-    salt_buckets: int | None = None,
-) -> DataFrame:
-    """Rows ranked 1..k within each group by ``order`` (a total order on items).
-
-    ``item`` names the columns that identify an item inside its group; they
-    must be unique per group and should be the final tie-breakers of
-    ``order`` so ranks are deterministic.  ``salt_buckets`` defaults to the
-    session's shuffle partition count.
-    """
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank_no") -> DataFrame:
+    """Rows ranked 1..k within each group by ``order``, which should leave no ties so that ranks are stable."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    if salt_buckets is None:
-        # As many pieces as the session plans shuffle partitions, so a hot
-        # group spreads over the whole cluster.
-        salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in item]), F.lit(salt_buckets))
-    salted = df.withColumn("_salt", salt)
-    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
-    local = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return (
-        local.drop("_r", "_salt")
-        .withColumn(rank_col, F.row_number().over(w2))
-        .where(F.col(rank_col) <= k)
-    )
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank_col) <= k)

@@ -43,14 +43,9 @@ def _names(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
     return read_table(spark, tables_dir, "name_counts", columns)
 
 
-def _fold_distinct(df: DataFrame, raw: str, folded: str) -> DataFrame:
-    """Add ``folded`` = fold_name(raw) computed once per distinct raw text.
-
-    The distinct texts are folded in Python and joined back on the raw text
-    (null-safe), so the UDF sees the vocabulary, not the rows.
-    """
-    vocab = df.select(F.col(raw).alias("_raw")).distinct().withColumn(folded, fold_name("_raw"))
-    return df.join(vocab, df[raw].eqNullSafe(vocab["_raw"]), "left").drop("_raw")
+def _with_folded_name(grouped: DataFrame) -> DataFrame:
+    """Add ``name``, the folded ``first_name``, to rows already grouped by it; drop names that fold to nothing."""
+    return grouped.withColumn("name", fold_name("first_name")).where(F.col("name") != "")
 
 
 # ---------------------------------------------------------------- row counts
@@ -85,15 +80,8 @@ def name_frequency_case_folded(
     """
     names = _names(spark, tables_dir, ["ethnicity", "first_name"])
     pairs = count_by(names.where(F.col("first_name").isNotNull()), ["ethnicity", "first_name"], "c")
-    labels = pairs.select(F.col("ethnicity").alias("_label")).distinct()
-    want = labels.where(fold_name("_label") == F.lit(fold_value(ethnicity)))
-    kept = pairs.join(want, pairs["ethnicity"] == want["_label"], "left_semi")
-    folded = _fold_distinct(kept, "first_name", "name")
-    return (
-        folded.where(F.col("name") != "")
-        .groupBy("name")
-        .agg(F.sum("c").alias("n"))
-    )
+    kept = pairs.where(fold_name("ethnicity") == F.lit(fold_value(ethnicity)))
+    return _with_folded_name(kept).groupBy("name").agg(F.sum("c").alias("n"))
 
 
 def births_by_name(spark: SparkSession, tables_dir: str, ethnicity: str = "HISPANIC") -> DataFrame:
@@ -294,8 +282,7 @@ def births_by_year_ethnicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_names_by_year_ethnicity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` names by summed births within each year and exact ethnicity label.
 
-    Ties go to the smaller name in byte order.  Ranking is salted so that a
-    large year-and-label group is ranked in pieces before the final top k.
+    Ties go to the smaller name in byte order.
     """
     latest = latest_valid_names(_names(spark, tables_dir)).where(F.col("ethnicity").isNotNull())
     sums = latest.groupBy("year", "ethnicity", "first_name").agg(F.sum("births").alias("births"))
@@ -303,7 +290,6 @@ def top_names_by_year_ethnicity(spark: SparkSession, tables_dir: str, k: int = 1
         sums,
         ["year", "ethnicity"],
         [F.col("births").desc(), F.col("first_name").asc()],
-        ["first_name"],
         k,
     )
     return top.select("year", "ethnicity", "rank_no", "first_name", "births")
@@ -312,7 +298,7 @@ def top_names_by_year_ethnicity(spark: SparkSession, tables_dir: str, k: int = 1
 def _latest_folded(spark: SparkSession, tables_dir: str, extra: list[str]) -> DataFrame:
     latest = latest_valid_names(_names(spark, tables_dir))
     pre = latest.groupBy("first_name", *extra).agg(F.sum("births").alias("births"))
-    return _fold_distinct(pre, "first_name", "name").where(F.col("name") != "")
+    return _with_folded_name(pre)
 
 
 def name_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,10 +308,9 @@ def name_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("name", "year")
         .agg(F.sum("births").alias("births"))
     )
-    prev = per.select("name", (F.col("year") + 1).alias("year"), F.col("births").alias("prev_births"))
-    return per.join(prev, ["name", "year"], "left").select(
-        "name", "year", "births", "prev_births", (F.col("births") - F.col("prev_births")).alias("change")
-    )
+    by_year = Window.partitionBy("name").orderBy("year")
+    prev = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("births").over(by_year))
+    return per.withColumn("prev_births", prev).withColumn("change", F.col("births") - F.col("prev_births"))
 
 
 def unisex_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +321,7 @@ def unisex_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(g == "FEMALE", F.col("births")).otherwise(0)).alias("female"),
         F.sum(F.when(g == "MALE", F.col("births")).otherwise(0)).alias("male"),
     )
-    folded = _fold_distinct(pre, "first_name", "name").where(F.col("name") != "")
+    folded = _with_folded_name(pre)
     return (
         folded.groupBy("name")
         .agg(F.sum("female").alias("female"), F.sum("male").alias("male"))
@@ -351,7 +336,7 @@ def new_names_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         is_year4("year") & F.col("first_name").isNotNull()
     )
     first_raw = names.groupBy("first_name").agg(F.min(F.col("year").cast("int")).alias("year"))
-    folded = _fold_distinct(first_raw, "first_name", "name").where(F.col("name") != "")
+    folded = _with_folded_name(first_raw)
     first = folded.groupBy("name").agg(F.min("year").alias("year"))
     return first.groupBy("year").agg(
         F.count(F.lit(1)).alias("new_names"), F.min("name").alias("example_name")

@@ -116,7 +116,7 @@ def test_union_collect_sort_and_top_k(spark):
     keys = [r["year"] for r in sort_by_key(spark.createDataFrame([("b",), ("B",), (None,), ("a",)], "year string"), "year").collect()]
     assert keys == [None, "B", "a", "b"]
     items = spark.createDataFrame([("g", f"n{i}", i % 7) for i in range(200)] + [("h", "z", 1)], "g string, name string, v int")
-    top = top_k_per_group(items, ["g"], [F.col("v").desc(), F.col("name").asc()], ["name"], 5, salt_buckets=8)
+    top = top_k_per_group(items, ["g"], [F.col("v").desc(), F.col("name").asc()], 5)
     got = [(r["g"], r["rank_no"], r["name"]) for r in top.orderBy("g", "rank_no").collect()]
     expected_g = sorted(((i % 7, f"n{i}") for i in range(200)), key=lambda t: (-t[0], t[1]))[:5]
     assert got == [("g", i + 1, n) for i, (_, n) in enumerate(expected_g)] + [("h", 1, "z")]

@@ -57,3 +57,9 @@ def test_as_of_filter_reaches_the_scan(spark, small_dir):
 def test_strict_alignment_takes_one_exchange(spark, small_dir):
     plan = plan_of(reports.crime_unemployment_report(spark, small_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
+@pytest.mark.parametrize("job", [names.name_year_trend, names.unisex_names, names.new_names_by_year, names.name_frequency_case_folded])
+def test_folded_name_jobs_scan_their_table_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
