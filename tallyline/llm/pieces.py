@@ -69,6 +69,8 @@ class Pieces:
             self.bytes_of[i] = bytes([b])
         self.worst = min(self.score.values()) - 10
         self.longest = max(map(len, self.score))
+        # All beginnings of pieces, so that a search stops where no piece goes on; those that are no piece never win.
+        self.begins = {p[:k]: self.worst if k == 1 else _NEVER for p in self.score for k in range(1, len(p))} | self.score
         # A new word starts at a space that follows another character, unless some piece spans such a place.
         joined = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.score)
         self.word = re.compile(".+" if joined else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
@@ -84,18 +86,17 @@ class Pieces:
         cut = n - reach
         score, back = [_NEVER] * (n + 1), [0] * (n + 1)
         score[entry] = 0.0
-        for end in range(entry + 1, n + 1):
-            if cut < end < n:
+        for start in range(entry, cut):
+            if score[start] == _NEVER:
                 continue
-            for start in range(max(entry, end - self.longest), min(end, cut)):
-                if score[start] > _NEVER:
-                    s = self.score.get(text[start:end])
-                    if s is None:
-                        if end - start > 1:
-                            continue
-                        s = self.worst
-                    if score[start] + s > score[end]:
-                        score[end], back[end] = score[start] + s, start
+            for end in range(start + 1, min(start + self.longest, n) + 1):
+                s = self.begins.get(text[start:end])
+                if s is None:
+                    if end > start + 1:
+                        break
+                    s = self.worst
+                if score[start] + s > score[end] and not cut < end < n:
+                    score[end], back[end] = score[start] + s, start
         if score[n] == _NEVER:
             return _NEVER, []
         found, end = [], n
