@@ -182,8 +182,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents whose language can't be told; where ``lang`` is null, fill in the prediction."""
-    known = identify_languages(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents whose language can't be told; where ``lang`` is null, fill in the prediction.
+
+    If nothing is labelled, there is nothing to learn from: all texts with a
+    letter stay, and ``lang`` stays null.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[f"`{c}`" for c in docs.columns])
 
 

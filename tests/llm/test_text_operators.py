@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.llm import language_id, line_quality, near_dedup, passage_dedup, pii
 
@@ -113,6 +114,13 @@ def test_languages_without_letters_or_labels(odd_docs, no_docs):
     assert language_id.keep_known_languages(no_docs).count() == 0
 
 
+def test_unlabelled_texts_stay(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_known_languages(unlabelled)
+    assert kept.columns == odd_docs.columns and kept.where("lang is not null").count() == 0
+    assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in odd_docs.collect() if r.text and r.text.strip())
+
+
 def bag(text):
     words = text.split()
     n = min(5, len(words))
