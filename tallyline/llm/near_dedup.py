@@ -23,12 +23,11 @@ of fewer than five words have one run, the whole text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.common import batches_of, read_documents, rows_in
@@ -95,16 +94,20 @@ def text_runs(raw: bytes) -> np.ndarray:
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("text_key", pa.binary()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
 
+def _text_key() -> Column:
+    """What stands for a text: equal for exact copies only, and for null and empty texts."""
+    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
+
+
 def _sketched(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for doc_id, text in rows:
-        raw = (text or "").encode()
-        runs = text_runs(raw)
+    for doc_id, text_key, text in rows:
+        runs = text_runs((text or "").encode())
         bands, packed = [], b""
         if len(runs):
             sketch = dart_sketch(runs)
             keys = window_hashes(sketch, ROWS)[::ROWS] + np.arange(BANDS).astype(np.uint64)
             bands, packed = mix(keys).view(np.int64).tolist(), mix(sketch).astype("<u2").tobytes()
-        yield doc_id, hashlib.blake2b(raw, digest_size=16).digest(), bands, packed
+        yield doc_id, text_key, bands, packed
 
 
 _AGREEING = pa.schema([("src", pa.binary()), ("dst", pa.binary())])
@@ -157,11 +160,8 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(lambda b: batches_of(_agreeing(rows_in(b)), _AGREEING), "src binary, dst binary")
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row for each document: ``doc_id``, its ``class_id`` (the smallest id in its class) and ``is_first``.
-
-    ``is_first`` marks the documents with that id.
-    """
+def _placed(docs: DataFrame) -> DataFrame:
+    """One row for each document: ``doc_id``, ``text_key`` and ``part``, which names its class."""
     spark = docs.sparkSession
     root = new_state_dir(spark, "near_duplicates")
 
@@ -169,7 +169,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    sketches = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    sketches = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text").mapInArrow(
         lambda b: batches_of(_sketched(rows_in(b)), _SKETCH), "doc_id long, text_key binary, bands array<long>, sketch binary"
     ), "sketches")
     texts = sketches.select("text_key", "bands", "sketch").dropDuplicates(["text_key"])
@@ -188,17 +188,32 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         parts = connected_components(spark, links.unionByName(more))
 
-    placed = sketches.select("doc_id", "text_key").join(parts, F.col("text_key") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("component", "text_key").alias("part")
+    return sketches.select("doc_id", "text_key").join(parts, F.col("text_key") == F.col("node"), "left").select(
+        "doc_id", "text_key", F.coalesce("component", "text_key").alias("part")
     )
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """One row for each document: ``doc_id``, its ``class_id`` (the smallest id in its class) and ``is_first``.
+
+    ``is_first`` marks the documents with that id.
+    """
+    placed = _placed(docs)
     named = placed.groupBy("part").agg(F.min("doc_id").alias("class_id"))
     return placed.join(named, "part").select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("is_first"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each class, the one with the smallest id; of rows with that id, one."""
-    first = near_duplicate_classes(docs).where("is_first").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each class, the one with the smallest id (null ids come last).
+
+    Documents are told apart by id and text, so those of different classes
+    stay even if they share an id or have none.
+    """
+    ranked = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = _placed(docs).groupBy("part").agg(F.min(ranked).alias("first")).select(F.struct("first.doc_id", "first.text_key").alias("_document"))
+    # Structs with a null id are equal to each other, unlike null ids.
+    named = docs.withColumn("_document", F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key")))
+    return named.join(first, "_document", "left_semi").dropDuplicates(["_document"]).select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,6 +145,13 @@ def test_near_duplicates_odd_rows(odd_docs, no_docs):
     assert near_dedup.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_unrelated_texts_with_one_id_stay(spark):
+    texts = ["red boats lie in the old harbour today", "nine owls sat on a cold grey roof", "we baked bread with rye and dark malt"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[2])]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, (None, 7, 7)))
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(0)
     runs = draw.integers(0, 1 << 63, 600).astype(np.uint64)
