@@ -8,14 +8,15 @@ weighted Jaccard similarity.
 
 Coordinates are joined in bands.  Texts that share a band are candidates: all
 are compared with one of them first, then those that are still unconnected
-with each other.  Pairs whose sketches agree enough are linked and linked
-texts form a class, also through others.  Exact copies count as one text
-throughout, so their number never matters.
+with each other.  Sketches only rule out pairs that are clearly less alike
+than 0.8; the others are linked if the exact similarity of their bags is 0.8
+or more.  Linked texts form a class, also through others.  Exact copies count
+as one text throughout, so their number never matters.
 
 With 40 bands of 6 coordinates a pair of similarity 0.8 goes unnoticed about
 five times in a million.  The similarity is read off 240 coordinates, with a
-standard error of 0.026; the threshold sits two errors lower so that pairs at
-0.8 are kept.
+standard error of 0.026; pairs are ruled out from five errors below 0.8, which
+loses about one in a million at 0.8.
 
 Null texts count as empty, and empty texts are copies of each other.  Texts
 of fewer than five words have one run, the whole text.
@@ -38,12 +39,32 @@ from tallyline.session import new_state_dir
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6
 BLOCK = 2048
+BLOCK_RUNS = 2 << 20
 SIMILARITY = 0.8
 STANDARD_ERROR = (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
 _STEP = np.uint64(0xD1342543DE82EF95)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
+def run_cells(runs: np.ndarray) -> np.ndarray:
+    """A distinct hash for each occurrence of each run, so that bags compare like sets."""
+    ordered = np.sort(runs)
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    place = np.arange(len(ordered))
+    occurrence = place - place[new][np.cumsum(new) - 1]
+    return mix(ordered + occurrence.astype(np.uint64) * _STEP)
+
+
+def alike(a: bytes, b: bytes) -> bool:
+    """Whether the weighted Jaccard similarity of two texts, given as packed cells, is ``SIMILARITY`` or more."""
+    x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
+    if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common >= SIMILARITY * (len(both) - common)
+
+
 def dart_sketch(runs: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """The earliest dart of each coordinate for a bag of hashed runs (repeats count).
 
@@ -52,11 +73,7 @@ def dart_sketch(runs: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     texts receive the same darts.  Only darts up to a time limit are thrown;
     it grows until every coordinate has one.
     """
-    ordered = np.sort(runs)
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    place = np.arange(len(ordered))
-    occurrence = place - place[new][np.cumsum(new) - 1]
-    cells = mix(ordered + occurrence.astype(np.uint64) * _STEP)
+    cells = run_cells(runs)
     limit = size * (np.log(size) + 3) / len(cells)
     while True:
         first = np.full(size, np.iinfo(np.uint64).max, np.uint64)
@@ -91,7 +108,8 @@ def text_runs(raw: bytes) -> np.ndarray:
     return window_hashes(words, min(SHINGLE_WORDS, len(words))) if len(words) else words
 
 
-_SKETCH = pa.schema([("doc_id", pa.int64()), ("text_key", pa.binary()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
+_SKETCH = pa.schema([("doc_id", pa.int64()), ("text_key", pa.binary()), ("n_runs", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
+_CELLS = pa.schema([("text_key", pa.binary()), ("cells", pa.binary())])
 
 
 def _text_key() -> Column:
@@ -107,13 +125,18 @@ def _sketched(rows: Iterable[tuple]) -> Iterator[tuple]:
             sketch = dart_sketch(runs)
             keys = window_hashes(sketch, ROWS)[::ROWS] + np.arange(BANDS).astype(np.uint64)
             bands, packed = mix(keys).view(np.int64).tolist(), mix(sketch).astype("<u2").tobytes()
-        yield doc_id, text_key, bands, packed
+        yield doc_id, text_key, len(runs), bands, packed
+
+
+def _celled(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for text_key, text in rows:
+        yield text_key, np.sort(run_cells(text_runs(text.encode()))).astype("<u8").tobytes()
 
 
 _AGREEING = pa.schema([("src", pa.binary()), ("dst", pa.binary())])
 
 
-LEAST_EQUAL = (SIMILARITY - 2 * STANDARD_ERROR) * BANDS * ROWS
+LEAST_EQUAL = (SIMILARITY - 5 * STANDARD_ERROR) * BANDS * ROWS
 
 
 def _agreeing(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -122,42 +145,54 @@ def _agreeing(rows: Iterable[tuple]) -> Iterator[tuple]:
             yield a, b
 
 
+def _linked(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for a, b, cells_a, cells_b in rows:
+        if alike(cells_a, cells_b):
+            yield a, b
+
+
 def _joining(table: pa.Table) -> pa.Table:
     """Links between texts of one block that join parts which are still unconnected."""
     keys = table.column("text_key").to_pylist()
     sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(len(keys), -1)
+    cells = table.column("cells")
     part = np.unique(np.array([p.hex() for p in table.column("part").to_pylist()]), return_inverse=True)[1]
     found = []
     for k in range(len(keys) - 1):
         others = np.flatnonzero(part[k + 1:] != part[k]) + k + 1
         near = others[np.count_nonzero(sketches[others] == sketches[k], axis=1) >= LEAST_EQUAL]
         for other in near:
-            if part[other] != part[k]:
+            if part[other] != part[k] and alike(cells[k].as_py(), cells[other].as_py()):
                 found.append((keys[k], keys[other]))
                 part[part == part[other]] = part[k]
     return pa.Table.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], schema=_AGREEING)
 
 
-def _links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between texts (``band``, ``text_key``, ``part``) that share a band but not a part.
+def _links_across(members: DataFrame, texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Links between texts (``band``, ``text_key``, ``n_runs``, ``part``) that share a band but not a part.
 
     The texts of a band are compared in pairs of blocks, so that a task holds
-    at most about ``2 * BLOCK`` of them; only links leave it, not pairs.
+    at most about ``2 * BLOCK`` of them, with ``2 * BLOCK_RUNS`` runs; only
+    links leave it, not pairs.
     """
-    size = members.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.count("*").alias("n")).where("a != b")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    size = members.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.greatest(F.count("*") / BLOCK, F.sum("n_runs") / BLOCK_RUNS).alias("n")).where("a != b")
+    blocks = F.ceil("n").cast("int")
     own = F.pmod(F.xxhash64("text_key"), blocks).cast("int").alias("own")
     dealt = members.join(size.select("band", "n"), "band").select("band", "text_key", "part", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return dealt.join(texts.select("text_key", "sketch"), "text_key").select(
-        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "text_key", "part", "sketch"
+    return dealt.join(texts.select("text_key", "sketch"), "text_key").join(cells, "text_key").select(
+        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "text_key", "part", "sketch", "cells"
     ).groupBy("band", "one", "two").applyInArrow(_joining, "src binary, dst binary")
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the candidate pairs whose sketches agree enough."""
-    sketch = lambda end: texts.select(F.col("text_key").alias(end), F.col("sketch").alias(f"{end}_sketch"))
-    both = pairs.distinct().join(sketch("src"), "src").join(sketch("dst"), "dst").select("src", "dst", "src_sketch", "dst_sketch")
-    return both.mapInArrow(lambda b: batches_of(_agreeing(rows_in(b)), _AGREEING), "src binary, dst binary")
+def _links(pairs: DataFrame, texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Those of the candidate pairs that are alike; sketches sort out most of the others first."""
+
+    def chosen(pairs, table, column, choose):
+        end = lambda name: table.select(F.col("text_key").alias(name), F.col(column).alias(f"{name}_{column}"))
+        both = pairs.join(end("src"), "src").join(end("dst"), "dst").select("src", "dst", f"src_{column}", f"dst_{column}")
+        return both.mapInArrow(lambda b: batches_of(choose(rows_in(b)), _AGREEING), "src binary, dst binary")
+
+    return chosen(chosen(pairs.distinct(), texts, "sketch", _agreeing), cells, "cells", _linked)
 
 
 def _placed(docs: DataFrame) -> DataFrame:
@@ -170,21 +205,25 @@ def _placed(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
     sketches = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text").mapInArrow(
-        lambda b: batches_of(_sketched(rows_in(b)), _SKETCH), "doc_id long, text_key binary, bands array<long>, sketch binary"
+        lambda b: batches_of(_sketched(rows_in(b)), _SKETCH), "doc_id long, text_key binary, n_runs long, bands array<long>, sketch binary"
     ), "sketches")
-    texts = sketches.select("text_key", "bands", "sketch").dropDuplicates(["text_key"])
-    banded = texts.select("text_key", F.explode("bands").alias("band"))
+    texts = sketches.select("text_key", "n_runs", "bands", "sketch").dropDuplicates(["text_key"])
+    banded = texts.select("text_key", "n_runs", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("text_key").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    crowded = kept(banded.join(shared, "band").select("band", "leader", "text_key"), "crowded")
+    crowded = kept(banded.join(shared, "band").select("band", "leader", "text_key", "n_runs"), "crowded")
+    compared = docs.select(_text_key().alias("text_key"), "text").join(crowded.select("text_key").distinct(), "text_key", "left_semi")
+    cells = kept(compared.dropDuplicates(["text_key"]).mapInArrow(
+        lambda b: batches_of(_celled(rows_in(b)), _CELLS, weight=lambda r: len(r[1])), "text_key binary, cells binary"
+    ), "cells")
 
     to_leader = crowded.where("text_key != leader").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
-    links = kept(_links(to_leader, texts), "links")
+    links = kept(_links(to_leader, texts, cells), "links")
     parts = connected_components(spark, links)
     # Texts that share a band but aren't connected yet are compared with each other, too.
     member = crowded.where("text_key != leader").join(parts, F.col("text_key") == F.col("node"), "left").select(
-        "band", "text_key", F.coalesce("component", "text_key").alias("part")
+        "band", "text_key", "n_runs", F.coalesce("component", "text_key").alias("part")
     )
-    more = kept(_links_across(member, texts), "more_links")
+    more = kept(_links_across(member, texts, cells), "more_links")
     if not more.isEmpty():
         parts = connected_components(spark, links.unionByName(more))
 

@@ -138,6 +138,18 @@ def test_near_duplicates_miss_no_link(spark, small_dir):
             assert alike < 0.8 or class_of[a] == class_of[b]
 
 
+def test_near_duplicates_by_exact_similarity(spark):
+    # Runs in common: 80 of 100 in the first half of the pairs, 76 of 100 in the second.
+    words = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    rows = []
+    for k in range(240):
+        common = 80 if k < 120 else 76
+        start = words(f"p{k}", common + 4)
+        rows += [(2 * k, start + " " + words(f"a{k}", (100 - common) // 2)), (2 * k + 1, start + " " + words(f"b{k}", (100 - common) // 2))]
+    class_of = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [class_of[2 * k] == class_of[2 * k + 1] for k in range(240)] == [True] * 120 + [False] * 120
+
+
 def test_near_duplicates_odd_rows(odd_docs, no_docs):
     kept = near_dedup.drop_near_duplicates(odd_docs)
     ids = {r.doc_id for r in kept.collect()}
