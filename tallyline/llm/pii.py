@@ -3,8 +3,8 @@
 Four kinds are found by their form: e-mail addresses, IP addresses, payment
 card numbers (with a valid check digit) and phone numbers.  A fifth kind,
 ``secret``, covers keys, tokens and passwords, which have no fixed form.  For
-these, every word with a digit is a candidate and several labelers vote on
-it: one by its form, one by lists of telling words, one by the text before it
+these, every word with a digit is a candidate, as is any word after a telling
+one such as ``password:``, and several labelers vote on it: one by its form, one by lists of telling words, one by the text before it
 and one by its length.  Expectation-maximisation estimates how reliable each
 labeler is from how they agree over the whole corpus, and its verdicts train
 a logistic classifier that decides each candidate.
@@ -41,12 +41,15 @@ _VALID = {
     "phone": f"length({_DIGITS.format('m')}) between 10 and 15",
 }
 _NEEDS = {"email": "contains(text, '@')", "ip": "text rlike '[0-9][.][0-9]'", "card": "text rlike '[0-9][ -]?[0-9]'", "phone": "text rlike '[+][0-9]'"}
-SECRET = r"(?<![A-Za-z0-9_+/-])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+"
 # Words that tell of a secret, and words before harmless numbers.
 SECRET_WORDS = ("password", "passwd", "pwd", "passphrase", "token", "secret", "apikey", "api_key", "api-key", "access_key", "bearer", "credential")
+TOLD = f"(?i:{'|'.join(SECRET_WORDS)})" + r"[\"']?\s?[:=]\s?[\"']?"
+# The short lookbehind spares most words the long one.
+SECRET = rf"(?<![A-Za-z0-9_+/-])(?:[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*+|(?<=[:=]\s?[\"']?)(?<={TOLD})[A-Za-z0-9_+/-]++)"
+MAY_HOLD_SECRET = "[0-9:=]"
 HARMLESS_WORDS = ("version", "license", "licence", "page", "chapter", "figure", "section", "article", "copyright", "volume", "table")
 VOTERS = ("form_vote", "list_vote", "context_vote", "length_vote")
-TRAITS = ("long", "very_long", "has_letters", "mostly_digits", "has_upper", "assigned", "quoted")
+TRAITS = ("long", "very_long", "has_letters", "mostly_digits", "has_upper", "assigned", "quoted", "told")
 
 
 def _bound(value: str, name: str, body: str) -> str:
@@ -108,6 +111,7 @@ def _traits(m: str, before: str) -> dict[str, str]:
         "long": f"length({m}) >= 10", "very_long": f"length({m}) >= 16", "has_letters": f"{m} rlike '[A-Za-z]'",
         "mostly_digits": f"2 * length({_DIGITS.format(m)}) > length({m})", "has_upper": f"{m} rlike '[A-Z]'",
         "assigned": f"{before} rlike '[:=]\\\\s*[\"\\']?$'", "quoted": f"{before} rlike '[\"\\']$'",
+        "told": f"{before} rlike {_quoted(TOLD + '$')}",
     }
 
 
@@ -145,9 +149,9 @@ def fit_classifier(traits: np.ndarray, truth: np.ndarray, counts: np.ndarray, ri
 def learn_secrets(docs: DataFrame) -> Sequence[float] | None:
     """Train the classifier of secrets on all candidates of the corpus; None if there are none."""
     candidate = F.explode(F.expr(matches("text", SECRET))).alias("c")
-    found = docs.where(F.col("text").rlike("[0-9]")).select(candidate)
+    found = docs.where(F.col("text").rlike(MAY_HOLD_SECRET)).select(candidate)
     columns = {**_votes("c.m", "c.before"), **_traits("c.m", "c.before")}
-    # At most 3^4 vote patterns times 2^7 trait patterns, however large the corpus.
+    # At most 3^4 vote patterns times 2^8 trait patterns, however large the corpus.
     patterns = found.select(*[F.expr(sql).cast("int").alias(name) for name, sql in columns.items()]).groupBy(*columns).count().collect()
     if not patterns:
         return None
@@ -158,9 +162,9 @@ def learn_secrets(docs: DataFrame) -> Sequence[float] | None:
 
 def _secret_spans(weights: Sequence[float]) -> str:
     score = " + ".join(f"if({sql}, {w!r}D, 0D)" for w, sql in zip(weights, _traits("x.m", "x.before").values()))
-    chosen = f"filter({matches('text', SECRET)}, x -> length(x.m) >= 8 and {score} + {weights[-1]!r}D > 0)"
+    chosen = f"filter({matches('text', SECRET)}, x -> {score} + {weights[-1]!r}D > 0)"
     apart = f"filter({chosen}, x -> not exists(base, b -> b.start < x.stop and x.start < b.stop))"
-    return f"if(text rlike '[0-9]', transform({apart}, x -> struct(x.start as start, {len(PATTERNS)} as rank, x.stop as stop, 'secret' as kind)), cast(array() as array<{_SPAN}>))"
+    return f"if(text rlike '{MAY_HOLD_SECRET}', transform({apart}, x -> struct(x.start as start, {len(PATTERNS)} as rank, x.stop as stop, 'secret' as kind)), cast(array() as array<{_SPAN}>))"
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -79,6 +79,15 @@ def test_masking(odd_docs, no_docs):
     assert pii.mask_personal_data(no_docs).count() == 0
 
 
+def test_short_and_digitless_secrets_are_masked(spark, mid_dir):
+    # Made-up passwords and keys.
+    texts = ["password: abc123", "log in with password: hunter today", "api_key = 'tulip'", "width=30, page 12, part v2: done"]
+    made = spark.createDataFrame([(-k, t) for k, t in enumerate(texts, 1)], "doc_id long, text string")
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").unionByName(made)
+    masked = [r.text for r in pii.mask_personal_data(docs).where("doc_id < 0").orderBy(F.desc("doc_id")).collect()]
+    assert masked == ["password: <secret>", "log in with password: <secret> today", "api_key = '<secret>'", texts[3]]
+
+
 def test_line_counts_match_plain_counts(odd_docs, many_docs):
     docs = odd_docs.select("doc_id", "text").unionByName(many_docs)
     want = []
