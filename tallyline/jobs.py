@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from tallyline.plans import catalog, incidents, landing, name_clusters, names, panel, reports, series
+from tallyline.plans import catalog, comparisons, extracts, incidents, landing, name_clusters, names, panel, reports, series
 
 JOBS: dict[str, Callable] = {
     f.__name__: f
@@ -79,6 +79,12 @@ JOBS: dict[str, Callable] = {
         landing.load_indicator_files,
         landing.indicator_file_rejects,
         landing.indicator_dialect_diff,
+        extracts.load_landed_extracts,
+        extracts.landed_file_reports,
+        incidents.project_incident_totals,
+        comparisons.crime_drivers_regression,
+        comparisons.similar_jurisdictions,
         panel.area_year_panel,
+        panel.regional_yearbook,
     )
 }

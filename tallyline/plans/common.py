@@ -98,7 +98,11 @@ def typed_name_rows(names: DataFrame) -> DataFrame:
 
 
 NAME_COLUMNS = ("year", "gender", "ethnicity", "first_name", "births", "rank", "area", "published_at")
-NAME_TYPES = "year int, gender string, ethnicity string, first_name string, births bigint, rank int, area string, published_at timestamp_ntz"
+
+
+def name_order() -> list[F.Column]:
+    """Which of a natural key's rows is the latest: the largest of these, compared one after the other."""
+    return [F.col("published_at"), F.col("births"), F.coalesce(F.col("rank"), F.lit(-1))]
 
 
 def latest_valid_names(names: DataFrame) -> DataFrame:
@@ -108,8 +112,7 @@ def latest_valid_names(names: DataFrame) -> DataFrame:
     then the largest rank with null lowest.  Null key parts equal each other.
     """
     typed = typed_name_rows(names)
-    order = [F.col("published_at"), F.col("births"), F.coalesce(F.col("rank"), F.lit(-1))]
-    latest = latest_per_key(typed, NAME_KEY, order, ["births", "rank", "published_at"])
+    latest = latest_per_key(typed, NAME_KEY, name_order(), ["births", "rank", "published_at"])
     return latest.select(*NAME_COLUMNS)
 
 

@@ -53,6 +53,28 @@ def incidents_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def project_incident_totals(spark: SparkSession, tables_dir: str, last_year: int = 2017) -> DataFrame:
+    """``[year, age, known, projected]``: final totals of years whose reports are still coming in.
+
+    ``known`` is what was reported by the end of ``last_year``, when a year's
+    ``age`` is the number of years since.  Earlier years show by how much
+    totals grow from each age to the next, and a younger year is expected to
+    grow by the same factors.  The oldest year stays as it is known.
+    """
+    reports = _counted(_incidents(spark, tables_dir)).distinct().select(
+        F.col("year").cast("int").alias("year"), F.year("reported_at").alias("reported"), parse_int32("total").cast("bigint").alias("total")
+    ).where((F.col("year") <= last_year) & (F.col("reported") <= last_year))
+    # From here on there is one row for each year and age at most.
+    by_age = reports.groupBy("year", F.greatest(F.col("reported") - F.col("year"), F.lit(0)).alias("age")).agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"))
+    ages = by_age.select("year").distinct().withColumn("age", F.explode(F.sequence(F.lit(0), last_year - F.col("year"))))
+    grown = Window.partitionBy("year").orderBy("age")
+    known = ages.join(by_age, ["year", "age"], "left").withColumn("known", F.coalesce(F.sum("total").over(grown), F.lit(0))).withColumn("next", F.lead("known").over(grown))
+    growth = known.groupBy("age").agg(F.coalesce(F.try_divide(F.sum("next").cast("double"), F.sum(F.when(F.col("next").isNotNull(), F.col("known"))).cast("double")), F.lit(1.0)).alias("growth"))
+    onwards = Window.partitionBy(F.lit(0)).orderBy(F.desc("age"))
+    factors = growth.select("age", F.product("growth").over(onwards).alias("factor"))
+    return known.where(F.col("age") == last_year - F.col("year")).join(factors, "age").select("year", "age", "known", (F.col("known") * F.col("factor")).alias("projected"))
+
+
 def incident_bias_totals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``[year, bias, incidents, reports]``: the four bias columns turned into rows."""
     df = _counted(_incidents(spark, tables_dir, ["year", *BIAS_COLUMNS]))

@@ -1,4 +1,4 @@
-"""Jobs over raw lines of landed files (``source_lines``).
+"""Jobs over raw lines of landed series and indicator files (``source_lines``, resent ones in ``landed_lines``).
 
 The landing area holds per-jurisdiction series files (``year,observed,goal``)
 and indicator files in two dialects: comma separated with quoted fields and
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.labels import token_at
 from tallyline.functions.parsing import empty_as_null
+from tallyline.operators.relational import union_sources
 from tallyline.sources.schemas import INDICATOR_FILE_FIELDS, SERIES_FILE_FIELDS
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import drop_final_cr, path_part, split_fields, split_plain, split_quoted
@@ -74,8 +75,13 @@ def raw_indicator_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
+def _all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of first and resent files with the table they come from as ``source``."""
+    tables = {name: read_table(spark, tables_dir, name) for name in ("source_lines", "landed_lines")}
+    return union_sources({name: df.withColumn("line_number", F.col("line_number").cast("bigint")) for name, df in tables.items()})
+
+
+def _series_lines(lines: DataFrame) -> DataFrame:
     name = _file_name()
     series = F.lit(None).cast("string")
     for f, s in SERIES_FILES.items():
@@ -83,13 +89,11 @@ def _series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         lines.where(name.isin(*SERIES_FILES))
         .where((F.col("line_number") > 1) & (F.col("line") != ""))
-        .select(
-            path_part(F.col("path"), 1).alias("area"),
-            series.alias("series"),
-            "path",
-            "line_number",
-            split_plain(F.col("line"), ",").alias("_f"),
-        )
+        .withColumns({
+            "area": path_part(F.col("path"), 1),
+            "series": series,
+            "_f": split_plain(F.col("line"), ","),
+        })
     )
 
 
@@ -100,13 +104,13 @@ def load_yearly_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty fields are null; text is otherwise unchanged.  Lines with more than
     three fields are left to ``series_file_rejects``.
     """
-    parsed = _series_lines(spark, tables_dir)
+    parsed = _series_lines(_lines(spark, tables_dir))
     return _series_fields(parsed.where(F.size("_f") <= len(SERIES_FILE_FIELDS)))
 
 
 def all_series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``load_yearly_series_files``, with the first three fields of longer lines, too."""
-    return _series_fields(_series_lines(spark, tables_dir))
+    return _series_fields(_series_lines(_lines(spark, tables_dir)))
 
 
 def _series_fields(parsed: DataFrame) -> DataFrame:
@@ -119,28 +123,27 @@ def _series_fields(parsed: DataFrame) -> DataFrame:
 
 
 def series_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series file lines with more than three fields, with path and line number."""
-    parsed = _series_lines(spark, tables_dir)
-    return parsed.where(F.size("_f") > len(SERIES_FILE_FIELDS)).select(
-        "path", "line_number", F.size("_f").alias("n_fields")
-    )
+    """Lines of first and resent series files with more than three fields, unchanged, with their table and place."""
+    parsed = _series_lines(_all_lines(spark, tables_dir))
+    return _rejects(parsed.where(F.size("_f") > len(SERIES_FILE_FIELDS)))
 
 
-def _indicator_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
+def _rejects(parsed: DataFrame) -> DataFrame:
+    return parsed.select("source", "path", "line_number", F.size("_f").alias("n_fields"), "line")
+
+
+def _indicator_lines(lines: DataFrame) -> DataFrame:
     name = _file_name()
     parts = []
     for f, (dialect, sep) in INDICATOR_FILES.items():
         rows = lines.where(name == f).withColumn("_line", drop_final_cr(F.col("line")))
         rows = rows.where((F.col("line_number") > 1) & (F.col("_line") != ""))
         parts.append(
-            rows.select(
-                path_part(F.col("path"), 1).alias("area"),
-                F.lit(dialect).alias("dialect"),
-                "path",
-                "line_number",
-                split_quoted(F.col("_line"), sep).alias("_f"),
-            )
+            rows.withColumns({
+                "area": path_part(F.col("path"), 1),
+                "dialect": F.lit(dialect),
+                "_f": split_quoted(F.col("_line"), sep),
+            })
         )
     return parts[0].unionByName(parts[1])
 
@@ -152,7 +155,7 @@ def load_indicator_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     carriage return is removed, empty fields are null.  Lines that do not
     give exactly eight fields are left to ``indicator_file_rejects``.
     """
-    parsed = _indicator_lines(spark, tables_dir).where(F.size("_f") == len(INDICATOR_FILE_FIELDS))
+    parsed = _indicator_lines(_lines(spark, tables_dir)).where(F.size("_f") == len(INDICATOR_FILE_FIELDS))
     return parsed.select(
         "area",
         "dialect",
@@ -162,11 +165,9 @@ def load_indicator_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indicator lines that do not give exactly eight fields, with path and line number."""
-    parsed = _indicator_lines(spark, tables_dir)
-    return parsed.where(F.size("_f") != len(INDICATOR_FILE_FIELDS)).select(
-        "path", "line_number", F.size("_f").alias("n_fields")
-    )
+    """Lines of first and resent indicator files that do not give exactly eight fields, unchanged, with their table and place."""
+    parsed = _indicator_lines(_all_lines(spark, tables_dir))
+    return _rejects(parsed.where(F.size("_f") != len(INDICATOR_FILE_FIELDS)))
 
 
 def write_landed_files(

@@ -10,7 +10,6 @@ aggregate, never over raw rows.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -217,14 +216,12 @@ def upsert_name_counts(
     ledger: str | None = None,
     batch: str | None = None,
 ) -> DataFrame:
-    """Merge the table into a stored target by natural key and return the target.
-
-    The table is applied as one batch through the same ledgered merge that
-    takes later batches (``apply_name_count_batches``): the target keeps the
-    latest valid row per key, partitions are rewritten only where the batch
-    has rows.  Name a ``batch`` to have it skipped once it is in the ledger;
-    without a name every call merges, which adds only what is new.  Without a
-    target, a fresh one is made under the session's checkpoint folder.
+    """Add the table to a stored target and return the latest valid row per natural key.
+
+    The table is one batch of ``apply_name_count_batches``.  Unless ``batch``
+    names it, its number of rows and their checksum do, so the same rows are
+    stored once and a changed table is a new batch.  Without a target, a fresh
+    one is made under the session's checkpoint folder.
     """
     from tallyline.session import new_state_dir
     from tallyline.streaming.incremental import apply_name_count_batches
@@ -233,8 +230,11 @@ def upsert_name_counts(
         state = new_state_dir(spark, "upsert_name_counts")
         target, ledger = f"{state}/target", f"{state}/ledger"
     ledger = ledger or f"{target.rstrip('/')}_ledger"
-    batch = batch or f"name_counts@{uuid.uuid4().hex}"
-    return apply_name_count_batches(spark, [(batch, _names(spark, tables_dir))], target, ledger)
+    rows = _names(spark, tables_dir)
+    if batch is None:
+        n, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(19,0)"))).first()
+        batch = f"name_counts-{n}-{checksum or 0}"
+    return apply_name_count_batches(spark, [(batch, rows)], target, ledger)
 
 
 def name_counts_as_of(

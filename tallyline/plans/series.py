@@ -24,9 +24,9 @@ from tallyline.functions.parsing import (
     parse_rate,
     trimmed,
 )
-from tallyline.operators.joins import audit_join_keys
+from tallyline.operators.joins import audit_join_keys, join_many
 from tallyline.operators.relational import collect_by, pivot_by_source, union_sources
-from tallyline.plans.common import NON_VIOLENT, POVERTY, VIOLENT, calendar_indicators
+from tallyline.plans.common import NON_VIOLENT, POVERTY, VIOLENT, calendar_indicators, series_side, unemployment_side
 from tallyline.plans.landing import all_series_lines
 from tallyline.sources.tables import read_table
 
@@ -344,25 +344,14 @@ def audit_series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_series_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys whose four sources all have exactly one row, with each source's value text."""
-    from tallyline.operators.joins import join_many
+    """``[area, year, violent_rate, non_violent_rate, poverty_rate, unemployment_rate]`` where each source has exactly one row.
 
+    Rates are text as published, empty text as null.
+    """
     series = _series(spark, tables_dir, ["area", "series", "year", "value"])
-    cal = calendar_indicators(_indicators(spark, tables_dir, ["period", "unemployment_rate", "area"]))
-
-    def pick(name: str, alias: str) -> DataFrame:
-        return series.where(F.col("series") == name).select("area", "year", F.col("value").alias(alias))
-
-    return join_many(
-        {
-            "violent": pick(VIOLENT, "violent"),
-            "non_violent": pick(NON_VIOLENT, "non_violent"),
-            "poverty": pick(POVERTY, "poverty"),
-            "unemployment": cal.select("area", "year", "unemployment_rate"),
-        },
-        ["area", "year"],
-        strict="drop",
-    )
+    sides = {name: series_side(series, tag, None, f"{name}_rate") for name, tag in (("violent", VIOLENT), ("non_violent", NON_VIOLENT), ("poverty", POVERTY))}
+    sides["unemployment"] = unemployment_side(_indicators(spark, tables_dir, ["period", "unemployment_rate", "area"]), None)
+    return join_many(sides, ["area", "year"], strict="drop")
 
 
 # ---------------------------------------------------------------- SQL of the same results
@@ -521,3 +510,13 @@ FROM source_lines
 WHERE string_split(path, '/')[-1] IN ('violent_crimes.csv', 'non_violent_crimes.csv', 'poverty.csv')
   AND line_number > 1 AND line <> ''
 """
+
+_ONE_SERIES = "SELECT area, year, max(nullif(value, '')) AS v FROM yearly_series WHERE series = '{}' GROUP BY 1, 2 HAVING count(*) = 1"
+
+STRICT_SERIES_JOIN_SQL = f"""
+WITH v AS ({_ONE_SERIES.format(VIOLENT)}), n AS ({_ONE_SERIES.format(NON_VIOLENT)}), p AS ({_ONE_SERIES.format(POVERTY)}),
+u AS (SELECT area, {_TOKEN_YEAR} AS year, max(nullif(unemployment_rate, '')) AS v FROM indicators WHERE {_CAL}
+      GROUP BY 1, 2 HAVING count(*) = 1)
+SELECT area, year, v.v AS violent_rate, n.v AS non_violent_rate, p.v AS poverty_rate, u.v AS unemployment_rate
+FROM v JOIN n USING (area, year) JOIN p USING (area, year) JOIN u USING (area, year)
+"""

@@ -53,6 +53,8 @@ INDICATORS = _schema(
 
 SOURCE_LINES = _schema(("path", S), ("line_number", IntegerType()), ("line", S))
 
+LANDED_LINES = _schema(("path", S), ("line_number", LongType()), ("line", S))
+
 AREAS = _schema(
     ("area", S), ("area_name", S), ("region", S), ("kind", S), ("population", LongType()),
 )
@@ -64,6 +66,7 @@ TABLES: dict[str, StructType] = {
     "yearly_series": YEARLY_SERIES,
     "indicators": INDICATORS,
     "source_lines": SOURCE_LINES,
+    "landed_lines": LANDED_LINES,
     "areas": AREAS,
 }
 
@@ -74,6 +77,13 @@ INDICATOR_FILE_FIELDS = (
     "workforce_share", "enrollment", "tax", "debt",
 )
 
+# Columns of landed name, product and incident files, by the word their file names begin with.
+EXTRACT_FIELDS = {
+    "names": ("year", "gender", "ethnicity", "first_name"),
+    "products": ("segment_code", "segment", "family_code", "family", "class_code", "class_name"),
+    "incidents": ("area", "year", "agency", "agency_type", "quarter", "population", "total", "anti_black", "anti_white"),
+}
+
 # Count columns of incident reports; the four bias columns come after total.
 INCIDENT_COUNT_COLUMNS = ("total", "anti_black", "anti_white", "anti_hispanic", "anti_asian")
 BIAS_COLUMNS = ("anti_black", "anti_white", "anti_hispanic", "anti_asian")

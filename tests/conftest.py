@@ -17,7 +17,7 @@ from tallyline.session import build_session
 
 TABLES = (
     "name_counts", "incident_counts", "catalog_entries", "yearly_series",
-    "indicators", "source_lines", "areas",
+    "indicators", "source_lines", "landed_lines", "areas",
 )
 
 

@@ -34,6 +34,7 @@ def test_rows_that_land_later_are_merged(spark, tmp_path):
 def test_long_series_lines_are_only_rejected(spark, tmp_path):
     lines = [("landing/J1/poverty.csv", k, x) for k, x in enumerate(["year,observed,goal", "2011,9.5%,", "2012,9.6%,,extra", "2013"], 1)]
     spark.createDataFrame(lines, "path string, line_number int, line string").write.parquet(f"{tmp_path}/source_lines.parquet")
+    spark.createDataFrame([], "path string, line_number long, line string").write.parquet(f"{tmp_path}/landed_lines.parquet")
     assert sorted(r.line_number for r in landing.load_yearly_series_files(spark, str(tmp_path)).collect()) == [2, 4]
     assert [(r.line_number, r.n_fields) for r in landing.series_file_rejects(spark, str(tmp_path)).collect()] == [(3, 4)]
 

@@ -20,7 +20,7 @@ FOLDING_JOBS = {
     "name_variant_clusters",
 }
 # Jobs that run eagerly (their plans are built while they run).
-EAGER_JOBS = {"name_variant_clusters"}
+EAGER_JOBS = {"name_variant_clusters", "load_landed_extracts"}
 
 
 def plan_of(df) -> str:

@@ -27,7 +27,9 @@ CASES = [
     (l.split_source_lines, l.SPLIT_SOURCE_LINES_SQL),
     (l.raw_indicator_tokens, l.RAW_INDICATOR_TOKENS_SQL),
     (l.load_yearly_series_files, l.LOAD_YEARLY_SERIES_FILES_SQL),
+    (s.strict_series_join, s.STRICT_SERIES_JOIN_SQL),
     (p.area_year_panel, p.AREA_YEAR_PANEL_SQL),
+    (p.regional_yearbook, p.REGIONAL_YEARBOOK_SQL),
 ]
 
 

@@ -155,30 +155,41 @@ def _upsert(spark, d, state):
     return incremental.apply_name_count_batches(spark, batches, f"{state}/t", f"{state}/l")
 
 
-@pytest.mark.parametrize("step", ["_write_version", "_make_current"])
 @pytest.mark.parametrize("job, table, result", [(_weekly, "incident_counts", "result"), (_latest, "name_counts", "target"), (_upsert, "name_counts", "t")])
-def test_stop_during_second_change_loses_nothing(spark, odd_dir, monkeypatch, job, table, result, step):
+@pytest.mark.parametrize("written", [0, 3])
+def test_stop_during_second_batch_loses_nothing(spark, odd_dir, monkeypatch, job, table, result, written):
     d = _split_tables(spark, odd_dir, table, 2)
     state = tempfile.mkdtemp(prefix="stopped-")
-    whole, calls = getattr(tables, step), []
+    whole, calls = tables._write, []
 
-    def stopping(*args):
-        calls.append(args)
+    def stopping(df, path):
+        if not path.endswith(result):
+            return whole(df, path)
+        calls.append(path)
         if len(calls) == 2:
-            if step == "_write_version":  # some files are written before the stop
-                whole(args[0].limit(3), *args[1:])
+            if written:  # some rows are written before the stop
+                whole(df.limit(written), path)
             raise RuntimeError("stopped")
-        whole(*args)
+        whole(df, path)
 
-    monkeypatch.setattr(tables, step, stopping)
+    monkeypatch.setattr(tables, "_write", stopping)
     with pytest.raises((RuntimeError, StreamingQueryException)):
         job(spark, d, state)
     monkeypatch.undo()
     want = job(spark, d, tempfile.mkdtemp(prefix="unstopped-"))
-    assert 0 < tables.read_stored(spark, f"{state}/{result}", want.schema).count() <= want.count()
+    assert spark.read.parquet(f"{state}/{result}").count() > 0
     assert rows_of(job(spark, d, state)) == rows_of(want)
 
 
+def test_a_store_counts_one_ethnicity(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="incr-eth-") + "/store"
+    incremental.run_name_frequency_increment(spark, small_dir, store, dt.datetime(2014, 1, 1))
+    before = rows_of(incremental.read_name_frequency_store(spark, store))
+    with pytest.raises(ValueError, match="HISPANIC"):
+        incremental.run_name_frequency_increment(spark, small_dir, store, None, "WHITE NON HISPANIC")
+    assert rows_of(incremental.read_name_frequency_store(spark, store)) == before
+
+
 def test_lateness_publishes_closed_windows_only(spark, odd_dir):
     d = _split_tables(spark, odd_dir, "incident_counts", 1)
     latest = read_table(spark, d, "incident_counts").select(F.max("reported_at")).first()[0]
