@@ -9,9 +9,11 @@ appears only when the write commits, so a failed run leaves the previous
 mark and counts as they were, and a rerun with the same cut-off changes
 nothing.
 
-``apply_name_count_batches`` merges batches of name rows into a stored
-target by natural key and records applied batch ids in a ledger, so a
-stopped run resumes with the next batch.
+A store belongs to one ethnicity; runs with another one are refused.
+
+``apply_name_count_batches`` adds batches of name rows to a stored target,
+whose current rows are the latest per natural key, and records applied batches
+in a ledger, so a stopped run resumes with the next batch.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans.common import NAME_COLUMNS, NAME_TYPES, typed_name_rows
+from tallyline.plans.common import latest_valid_names, name_order
 from tallyline.plans.reports import name_frequency
 from tallyline.session import ensure_checkpoint_dir, new_state_dir
-from tallyline.sources.schemas import NAME_KEY
+from tallyline.sources.schemas import NAME_COUNTS, NAME_KEY
 from tallyline.sources.tables import read_table
-from tallyline.streaming.tables import merge_latest, read_if_exists, read_stored
+from tallyline.streaming.tables import read_current, read_if_exists, write_batch
 
 
 def ts(v: dt.datetime) -> F.Column:
@@ -36,7 +38,7 @@ def ts(v: dt.datetime) -> F.Column:
 
 
 # The store: counts per name, partitioned by the high-water mark they include.
-STORE_SCHEMA = "first_name string, n bigint, mark timestamp_ntz"
+STORE_SCHEMA = "first_name string, n bigint, ethnicity string, mark timestamp_ntz"
 
 
 def _read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -64,8 +66,13 @@ def run_name_frequency_increment(
     """Add rows published in (stored mark, cutoff] to the stored counts; return the new mark.
 
     ``cutoff=None`` takes everything published so far (the mark becomes the
-    latest ``published_at``).
+    latest ``published_at``).  Raises ``ValueError`` if the store counts
+    another ethnicity.
     """
+    stored = _read_store(spark, store_dir)
+    other = None if stored is None else stored.select("ethnicity").where(F.col("ethnicity") != ethnicity).first()
+    if other:
+        raise ValueError(f"{store_dir} counts names of {other[0]}, not of {ethnicity}")
     ensure_checkpoint_dir(spark)
     names = read_table(spark, tables_dir, "name_counts", ["ethnicity", "first_name", "published_at"])
     if cutoff is None:
@@ -86,7 +93,7 @@ def run_name_frequency_increment(
             .select("first_name", "n")
         )
         delta = previous.unionByName(delta).groupBy("first_name").agg(F.sum("n").alias("n"))
-    counts = delta.withColumn("mark", ts(cutoff)).checkpoint()
+    counts = delta.withColumns({"ethnicity": F.lit(ethnicity), "mark": ts(cutoff)}).checkpoint()
     (
         counts.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -136,20 +143,21 @@ def apply_name_count_batches(
     target: str,
     ledger: str,
 ) -> DataFrame:
-    """Merge named batches of raw name rows into ``target``, skipping recorded ones.
+    """Add named batches of raw name rows to ``target``, skipping recorded ones; return the latest row per natural key.
 
-    Each batch's valid rows are merged by natural key keeping the latest
-    published version; then the batch name is appended to ``ledger``.  A
-    batch merged but not yet recorded (a stop in between) is simply merged
-    again on resume, which changes nothing.  The ledger holds one row per
-    batch, so reading it back is small.
+    A batch's latest valid rows are stored under its name; then the name is
+    appended to ``ledger``.  A batch stored but not yet recorded (a stop in
+    between) is simply stored again on resume, which changes nothing.  The
+    ledger holds one row per batch, so reading it back is small.
     """
-    order = [F.col("published_at"), F.col("births"), F.coalesce(F.col("rank"), F.lit(-1))]
     done = _applied_batches(spark, ledger)
+    schema = None
     for name, rows in batches:
-        if name in done:
-            continue
-        merge_latest(spark, typed_name_rows(rows), target, NAME_KEY, order, NAME_COLUMNS, "year")
-        spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(ledger)
-        done.add(name)
-    return read_stored(spark, target, NAME_TYPES)
+        latest = latest_valid_names(rows)
+        schema = latest.schema
+        if name not in done:
+            write_batch(latest, target, name)
+            spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(ledger)
+            done.add(name)
+    schema = schema or latest_valid_names(spark.createDataFrame([], NAME_COUNTS)).schema
+    return read_current(spark, target, schema, NAME_KEY, name_order())

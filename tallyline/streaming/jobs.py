@@ -1,12 +1,12 @@
 """Structured Streaming versions of the counting and merging jobs.
 
 Every job reads its table as a stream of appended files, keeps progress in a
-checkpoint folder under ``state_dir`` and publishes its result to a stored
-table after each micro-batch.  Restarting with the same ``state_dir``
-resumes where the last committed batch ended: Spark replays an uncommitted
-batch, and every publish step is idempotent, so rows are neither lost nor
+checkpoint folder under ``state_dir`` and stores what each micro-batch changed
+as plain Parquet under ``batch_id=<id>``.  Restarting with the same
+``state_dir`` resumes where the last committed batch ended: Spark replays an
+uncommitted batch, which replaces its folder, so rows are neither lost nor
 counted twice.  The functions run the stream until all available input is
-processed (``availableNow``) and return the published result table.
+processed (``availableNow``) and return the current rows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import is_year4, parse_int32
-from tallyline.plans.common import NAME_COLUMNS, NAME_TYPES, is_valid_name_row, name_rule, typed_name_rows
+from tallyline.plans.common import is_valid_name_row, latest_valid_names, name_order, name_rule
 from tallyline.session import new_state_dir
 from tallyline.sources.schemas import NAME_KEY
 from tallyline.streaming.sources import read_table_stream
-from tallyline.streaming.tables import merge_latest, publish, read_stored, replace_rows, write_batch_partition
+from tallyline.streaming.tables import read_current, write_batch
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -27,11 +27,11 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _publish_complete(spark: SparkSession, path: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        publish(spark, batch, path)
-
-    return apply
+def _store_changes(changes: DataFrame, keys: list[str], state_dir: str, mode: str = "update") -> DataFrame:
+    """Run an aggregating stream, store the rows each batch changed, and return the current row of each key."""
+    result = f"{state_dir}/result"
+    _run(changes.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: write_batch(batch, result, batch_id)), f"{state_dir}/checkpoint")
+    return read_current(changes.sparkSession, result, changes.schema, keys)
 
 
 def stream_name_frequency(
@@ -43,17 +43,15 @@ def stream_name_frequency(
 ) -> DataFrame:
     """``[first_name, n]`` maintained while name rows stream in; equals the batch count.
 
-    The running counts live in the streaming state; after each batch the full
-    (complete-mode) result replaces the published table.
+    The running counts live in the streaming state; each batch stores those
+    that it changed.
     """
     state_dir = state_dir or new_state_dir(spark, "stream_name_frequency")
     rows = read_table_stream(spark, tables_dir, "name_counts", max_files_per_trigger)
     counts = rows.where(F.col("ethnicity") == F.lit(ethnicity)).groupBy("first_name").agg(
         F.count(F.lit(1)).alias("n")
     )
-    result = f"{state_dir}/result"
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(spark, result)), f"{state_dir}/checkpoint")
-    return read_stored(spark, result, counts.schema)
+    return _store_changes(counts, ["first_name"], state_dir)
 
 
 def stream_latest_name_counts(
@@ -62,30 +60,31 @@ def stream_latest_name_counts(
     state_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Latest valid row per natural key, merged into a year-partitioned target per batch.
+    """Latest valid row per natural key while name rows stream in.
 
-    Invalid rows go to a quarantine table partitioned by batch id.  Late
-    corrections never replace a later-published row, because the merge keeps
-    the largest (published_at, births, rank) whatever the arrival order.
+    Each batch adds its latest rows to the target and its invalid ones to a
+    quarantine.  Late corrections never replace a later-published row, because
+    reading keeps the largest (published_at, births, rank) whatever the
+    arrival order.
     """
     state_dir = state_dir or new_state_dir(spark, "stream_latest_name_counts")
     target = f"{state_dir}/target"
     quarantine = f"{state_dir}/quarantine"
     rows = read_table_stream(spark, tables_dir, "name_counts", max_files_per_trigger)
-    order = [F.col("published_at"), F.col("births"), F.coalesce(F.col("rank"), F.lit(-1))]
+    schema = latest_valid_names(rows).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two outputs; keep it instead of reading its files twice.
         batch = batch.persist()
         try:
-            merge_latest(spark, typed_name_rows(batch), target, NAME_KEY, order, NAME_COLUMNS, "year")
+            write_batch(latest_valid_names(batch), target, batch_id)
             bad = batch.where(~F.coalesce(is_valid_name_row(), F.lit(False))).withColumn("reason", name_rule())
-            write_batch_partition(bad, quarantine, batch_id)
+            write_batch(bad, quarantine, batch_id)
         finally:
             batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(apply), f"{state_dir}/checkpoint")
-    return read_stored(spark, target, NAME_TYPES)
+    return read_current(spark, target, schema, NAME_KEY, name_order())
 
 
 def stream_incident_totals(
@@ -106,9 +105,7 @@ def stream_incident_totals(
         .groupBy("area", F.col("year").cast("int").alias("year"))
         .agg(F.count(F.lit(1)).alias("reports"), F.sum(parse_int32("total").cast("bigint")).alias("incidents"))
     )
-    result = f"{state_dir}/result"
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_complete(spark, result)), f"{state_dir}/checkpoint")
-    return read_stored(spark, result, totals.schema)
+    return _store_changes(totals, ["area", "year"], state_dir)
 
 
 def stream_weekly_incident_reports(
@@ -144,13 +141,7 @@ def stream_weekly_incident_reports(
         "agency_type",
         "reports",
     )
-    result = f"{state_dir}/result"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, batch, result, ["window_start", "agency_type"])
-
-    _run(shaped.writeStream.outputMode("append" if lateness else "update").foreachBatch(apply), f"{state_dir}/checkpoint")
-    return read_stored(spark, result, shaped.schema)
+    return _store_changes(shaped, ["window_start", "agency_type"], state_dir, "append" if lateness else "update")
 
 
 def stream_catalog_new_entries(

@@ -1,31 +1,23 @@
-"""Stored tables that a stop at any moment leaves whole.
-
-A stored table is a folder with ``versions/``, which holds its data, and
-``manifest/``.  A change writes new files into a version of its own and then
-appends one small file to the manifest, which names the version of every
-partition.  Readers follow the newest change in the manifest, so a change
-counts from that last step on, all at once; after a stop before it the table
-is as it was, and the change can simply be made again.
-
-One job at a time may change a table.  Versions that no partition uses any
-more are kept, since readers may still be at work on them; delete old ones
-when it suits.  Partition values must not be null.
+"""Stored results as plain Parquet, one ``batch_id=<id>`` folder for each batch.
+
+A batch writes only its own folder, and writing it again replaces it.  So a
+batch that was stopped or is replayed never counts twice, and earlier batches
+are never rewritten.  What is current is derived on reading: for each key, the
+row that ranks highest among all batches.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyline.operators.latest import latest_per_key
 
-_MANIFEST = "change bigint, part string, version string"
+BATCH = "batch_id"
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -39,84 +31,27 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
-    """Number of the newest change and the version of each partition (one row per partition)."""
-    manifest = read_if_exists(spark, f"{path}/manifest")
-    if manifest is None:
-        return 0, {}
-    change = manifest.select(F.max("change")).first()[0]
-    return change, {r["part"]: r["version"] for r in manifest.where(F.col("change") == change).collect()}
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The stored table at ``path``; empty before its first change."""
-    parts = _current(spark, path)[1]
-    empty = spark.createDataFrame([], schema)
-    if not parts:
-        return empty
-    folders = [f"{path}/versions/version={version}/{part}" for part, version in sorted(parts.items())]
-    return spark.read.schema(schema).option("basePath", f"{path}/versions").parquet(*folders).select(*empty.columns)
-
-
-def _write_version(df: DataFrame, folder: str, partition_by: str | None) -> None:
-    if partition_by is None:
-        df.write.parquet(folder)
-    else:
-        # Few files for each partition value, and several tasks for a large one.
-        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
-
-
-def _make_current(spark: SparkSession, path: str, change: int, parts: dict[str, str]) -> None:
-    rows = [(change, part, version) for part, version in parts.items()]
-    # A single file, so that the change appears whole or not at all.
-    spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(f"{path}/manifest")
-
-
-def publish(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the whole stored table by ``df`` or, with ``partition_by``, only the partitions ``df`` has rows in."""
-    change, parts = _current(spark, path)
-    version = f"v{uuid.uuid4().hex}"
-    folder = f"{path}/versions/version={version}"
-    _write_version(df, folder, partition_by)
-    if partition_by is None:
-        parts = {"": version}
-    else:
-        written = spark.read.schema(df.schema).parquet(folder).select(partition_by).distinct().collect()
-        parts |= {f"{partition_by}={r[0]}": version for r in written}
-    if parts:
-        _make_current(spark, path, change + 1, parts)
-
-
-def merge_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    columns: Sequence[str],
-    partition_by: str,
-) -> None:
-    """Keep, per key, the row with the largest ``order`` among the stored ones and ``updates``.
-
-    Only partitions present in ``updates`` are rewritten.  Merging the same
-    rows again changes nothing.
-    """
-    updates = updates.select(*columns)
-    touched = updates.select(partition_by).distinct()
-    current = read_stored(spark, target, updates.schema).join(touched, partition_by, "left_semi").select(*columns)
-    payload = [c for c in columns if c not in keys]
-    merged = latest_per_key(current.unionByName(updates), keys, order, payload).select(*columns)
-    publish(spark, merged, target, partition_by)
-
-
-def replace_rows(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[str]) -> None:
-    """Replace the stored rows whose keys appear in ``updates``; null equals null."""
-    current = read_stored(spark, target, updates.schema)
-    new = updates.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    publish(spark, current.join(new, same, "left_anti").unionByName(updates), target)
-
-
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under ``batch_id=<id>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
+    """Store the rows of one batch; a replay replaces them."""
+    _write(df.withColumn(BATCH, F.lit(batch_id)), path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored rows with their ``batch_id`` as text; none before the first batch."""
+    whole = StructType([*schema.fields, StructField(BATCH, StringType())])
+    if read_if_exists(spark, path) is None:
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).parquet(path)
+
+
+def read_current(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[Column] | None = None
+) -> DataFrame:
+    """The stored row of each key that has the largest ``order``; without one, that of the latest numbered batch."""
+    order = order or [F.col(BATCH).cast("bigint")]
+    payload = [c for c in schema.names if c not in keys]
+    return latest_per_key(read_batches(spark, path, schema), keys, order, payload).select(*schema.names)
