@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,31 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
             yield from zip(*(column.to_pylist() for column in part.columns))
+    free_memory()
+
+
+def free_memory() -> None:
+    """Give unused memory back to the system.
+
+    Spark keeps Python workers for later tasks, so what one stage leaves
+    behind would otherwise add up over a long job.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, limit: str = "8m") -> Iterator[None]:
+    """Send rows to Python in batches of about ``limit`` bytes, for jobs that run meanwhile and whose rows are large."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096,

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import batches_of, read_documents, rows_in
+from tallyline.llm.common import batches_of, read_documents, rows_in, small_batches
 from tallyline.llm.hashing import mix, window_hashes, word_bounds, word_hashes
 from tallyline.operators.graph import connected_components
 from tallyline.session import new_state_dir
@@ -201,7 +201,9 @@ def _placed(docs: DataFrame) -> DataFrame:
     root = new_state_dir(spark, "near_duplicates")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
+        # Candidate pairs carry the runs of two whole texts.
+        with small_batches(spark):
+            df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
     sketches = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text").mapInArrow(
