@@ -6,7 +6,8 @@ inverse document frequency (counted over all labelled texts).  A multinomial
 logistic regression is trained on them with follow-the-regularised-leader
 updates under an elastic-net penalty, on at most ``SAMPLE_PER_LANGUAGE`` texts
 of each language.  A fifth of those texts is kept out to set the temperature
-that turns scores into probabilities.
+that turns scores into probabilities.  The same texts show how rare n-grams
+may be in a learned language: texts with far rarer ones are in none.
 
 Texts that are null or have no letter get the language ``und`` and score 0, as
 does every text if nothing is labelled.  Rows that repeat are predicted each.
@@ -48,21 +49,29 @@ def ngram_slots(text: str) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``weights`` holds a row for each slot (inverse document frequency included) and a column for each language."""
+    """``weights`` holds a row for each slot (inverse document frequency included) and a column for each language.
+
+    Its last column is that frequency alone.  Texts whose n-grams are rarer on
+    average than ``rarest`` are in no learned language.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    rarest: float = np.inf
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None, only_known: bool = False) -> tuple[str, float]:
+        """Language and score of a text; ``only_known`` leaves texts in no learned language undetermined."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        total, n = np.zeros(len(self.languages)), 0
+        total, n = np.zeros(len(self.languages) + 1), 0
         for slots in ngram_slots(text):
             total += np.take(self.weights, slots, axis=0).sum(0, dtype=float)
             n += len(slots)
-        p = _softmax((total / n + self.bias) / self.temperature)
+        if only_known and total[-1] / n > self.rarest:
+            return UNDETERMINED, 0.0
+        p = _softmax((total[:-1] / n + self.bias) / self.temperature)
         best = int(p.argmax())
         return self.languages[best], float(p[best])
 
@@ -148,7 +157,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     rows = sorted(sample.toLocalIterator())
     languages = sorted({r.lang for r in rows})
     if not languages:
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0), 1.0)
+        return LanguageModel([], np.zeros((FEATURES, 1), np.float32), np.zeros(0), 1.0)
     docs_with = np.zeros(FEATURES)
     docs_with[counted["slot"]] = counted["n_docs"]
     idf = np.log((docs_with.max() + 1) / (docs_with + 1)) + 1
@@ -160,10 +169,13 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     trained = train_ftrl([s for k, s in enumerate(samples) if k % 5 or not held_out], len(languages))
     scores = np.array([x @ trained[at] + trained[-1] for at, x, _ in held_out])
     temperature = best_temperature(scores, np.array([y for *_, y in held_out]))
-    return LanguageModel(languages, (trained[:-1] * idf[:, None]).astype(np.float32), trained[-1], temperature)
+    # Halfway between the strangest text in a learned language and one that has nothing in common with any.
+    rarity = max(float(x.sum()) for _, x, _ in held_out or samples)
+    weights = np.column_stack([trained[:-1] * idf[:, None], idf]).astype(np.float32)
+    return LanguageModel(languages, weights, trained[-1], temperature, (rarity + float(idf.max())) / 2)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, only_known: bool = False) -> DataFrame:
     """All columns of ``docs`` with ``lang_pred`` and ``score`` added (replaced if already there)."""
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
     text = others.index("text")
@@ -172,7 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predicted(batches):
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(text)]
+            found = [model.predict(t.as_py(), only_known) for t in batch.column(text)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                 names=[*others, "lang_pred", "score"],
@@ -182,7 +194,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents whose language can't be told; where ``lang`` is null, fill in the prediction.
+    """Drop documents in no learned language; where ``lang`` is null, fill in the prediction.
 
     If nothing is labelled, there is nothing to learn from: all texts with a
     letter stay, and ``lang`` stays null.
@@ -190,7 +202,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    known = identify_languages(docs, model, only_known=True).where(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[f"`{c}`" for c in docs.columns])
 
 

@@ -28,8 +28,8 @@ from tallyline.session import new_state_dir
 
 WINDOW = 4096
 SHARD_IDS = 2 << 20
-QUERY_TERMS = 16
 K1, B = 1.2, 0.75
+COMMON = 16
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _PIECES = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
@@ -38,25 +38,37 @@ _COUNTS = pa.schema([("id", pa.int64()), ("n_docs", pa.int64())])
 
 
 class Shard:
-    """An inverted index over some documents: for each id, the documents that hold it and its weight there."""
+    """An inverted index over some documents: for each id, the documents that hold it and its weight there.
+
+    Ids that more than one document in ``COMMON`` holds have a full row of
+    weights instead of a list, since adding up rows is faster.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        self.docs, self.idf = docs, idf
+        self.docs = docs
         lengths = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(len(docs), dtype=np.int64), lengths)
         keys, count = repeat_number((np.concatenate(docs).astype(np.int64) << 32) | owner)
-        term, self.holder = keys >> 32, keys & 0xFFFFFFFF
-        self.first = np.searchsorted(term, np.arange(len(idf) + 1))
+        term, holder = keys >> 32, keys & 0xFFFFFFFF
         length_factor = K1 * (1 - B + B * lengths / mean_length)
-        self.weight = idf[term] * count * (K1 + 1) / (count + length_factor[self.holder])
+        weight = idf[term] * count * (K1 + 1) / (count + length_factor[holder])
+        common = np.bincount(term, minlength=len(idf)) * COMMON > len(docs)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(docs)), np.float32)
+        listed = ~common[term]
+        self.rows[self.row[term[~listed]], holder[~listed]] = weight[~listed]
+        self.holder, self.weight = holder[listed], weight[listed]
+        self.first = np.searchsorted(term[listed], np.arange(len(idf) + 1))
 
     def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a weighty term with ``doc``, the best score first."""
-        terms, count = repeat_number(self.docs[doc])
-        weight = self.idf[terms] * count / (count + K1)
-        best = terms[np.argsort(-weight, kind="stable")[:QUERY_TERMS]]
-        at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in best])
-        score = np.bincount(self.holder[at], self.weight[at], len(self.docs)) * unused
+        """Unused documents that share a term with ``doc``, the best score first."""
+        terms = repeat_number(self.docs[doc])[0]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[self.row[terms[self.row[terms] >= 0]]] = 1
+        first, n = self.first[terms], self.first[terms + 1] - self.first[terms]
+        # The places of all listed documents of all terms, one term after the other.
+        at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        score = (np.bincount(self.holder[at], self.weight[at], len(self.docs)) + asked @ self.rows) * unused
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
 
