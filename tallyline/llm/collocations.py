@@ -39,6 +39,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 PHRASES_PER_LANGUAGE = 2000
 TABLE_BITS = 24
+SPREAD = 64
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -161,10 +162,11 @@ def score_phrases(phrases: DataFrame) -> DataFrame:
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1))).select(
         "lang", "phrase", "a", "k", F.expr("concat_ws(' ', slice(words, 1, k))").alias("left"), F.expr("concat_ws(' ', slice(words, k + 1, size(words)))").alias("right")
     ).join(part("left"), ["lang", "left"]).join(part("right"), ["lang", "right"])
-    # One row for each language.
-    totals = phrases.where("phrase = ''").select("lang", "n")
+    # A language may hold most phrases, so its total is copied to several tasks.
+    spread = F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)).cast("int")
+    totals = phrases.where("phrase = ''").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
     exact = lambda c: F.col(c).cast("decimal(19,0)")
-    scored = cuts.join(totals, "lang").withColumn("x", exact("a") * 1000).withColumn("y", exact("l") * exact("r")).withColumn(
+    scored = cuts.withColumn("spread", spread).join(totals, ["lang", "spread"]).withColumn("x", exact("a") * 1000).withColumn("y", exact("l") * exact("r")).withColumn(
         "score", F.expr("cast(x as decimal(19,0)) * cast(n as decimal(19,0)) div y")
     )
     weakest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut"))

@@ -37,16 +37,17 @@ LEAST_LETTERS = 6
 LEAST_COUNT = 5
 RATIO = 5
 BLOCK = 4096
+BLOCK_BYTES = 2 << 20
 _COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
 _NEAR = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
 _NO_LETTER = ~letter_bytes(np.arange(256, dtype=np.uint8)) & (np.arange(256) < 128)
 
 
 def _word_counts(batches) -> Iterator[pa.RecordBatch]:
-    for _, data in blocks((("", text) for (text,) in rows_in(batches) if text), _NO_LETTER):
+    for _, data in blocks((("", text) for (text,) in rows_in(batches) if text), _NO_LETTER, BLOCK_BYTES):
         data = LOWER[data]
         starts, ends = runs(letter_bytes(data))
-        before = np.concatenate([[0], np.cumsum(data == 0xC3)])
+        before = np.concatenate([np.zeros(1, np.int32), np.cumsum(data == 0xC3, dtype=np.int32)])
         enough = ends - starts - (before[ends] - before[starts]) >= LEAST_LETTERS
         numbers, distinct = numbered(data, starts[enough], ends[enough])
         n = np.bincount(numbers, minlength=len(distinct))

@@ -64,19 +64,23 @@ def parts(text: bytes, breaks: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator
 
 
 def blocks(rows: Iterable[tuple[str, bytes]], breaks: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[str, np.ndarray]]:
-    """Texts with the same label put together, a line break after each, in blocks of bounded size."""
+    """Texts with the same label put together, a line break after each, in blocks of about ``limit`` bytes.
+
+    Labels whose texts are fewer wait; all together hold at most four times ``limit``.
+    """
     held: dict[str, list[bytes]] = {}
-    total = 0
+    size: dict[str, int] = {}
     for label, text in rows:
         for part in parts(text, breaks, limit):
             held.setdefault(label, []).append(part)
-            total += len(part) + 1
-            if total >= limit:
-                yield from _joined(held)
-                held, total = {}, 0
-    yield from _joined(held)
+            size[label] = size.get(label, 0) + len(part) + 1
+            full = [label] if size[label] >= limit else list(held) if sum(size.values()) >= 4 * limit else []
+            for done in full:
+                del size[done]
+                yield done, _joined(held.pop(done))
+    for label, texts in held.items():
+        yield label, _joined(texts)
 
 
-def _joined(held: dict[str, list[bytes]]) -> Iterator[tuple[str, np.ndarray]]:
-    for label, texts in held.items():
-        yield label, np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+def _joined(texts: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
