@@ -35,7 +35,8 @@ from tallyline.session import new_state_dir
 LENGTH = 100
 ANCHOR = 32
 REACH = LENGTH - ANCHOR
-BATCH_ANCHORS = 1 << 20
+BATCH_ANCHORS = 1 << 19
+BUCKET_BYTES = 8 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 _NO_ID = -(1 << 63)
 
@@ -99,12 +100,13 @@ def _dealt(found: np.ndarray, buckets: int) -> Iterator[tuple]:
     for rows in (first, again):
         bucket = (rows["hash"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        parts.append((rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1))))
+        parts.append((rows[order], bucket[order]))
     (first, a), (again, b) = parts
-    for k in range(buckets):
-        if a[k + 1] > a[k] or b[k + 1] > b[k]:
-            places = again[b[k]:b[k + 1]][["doc", "text", "at"]]
-            yield k, _columns(first[a[k]:a[k + 1]], _ANCHOR), _columns(places, _ANCHOR, ("doc", "text", "at"))
+    present = np.union1d(a, b)
+    sides = [np.searchsorted(x, present, side) for x in (a, b) for side in ("left", "right")]
+    for k, a, a_end, b, b_end in zip(present.tolist(), *sides):
+        places = again[b:b_end][["doc", "text", "at"]]
+        yield k, _columns(first[a:a_end], _ANCHOR), _columns(places, _ANCHOR, ("doc", "text", "at"))
 
 
 def _columns(rows: np.ndarray, kind: np.dtype, names: tuple[str, ...] = _ANCHOR.names) -> bytes:
@@ -222,7 +224,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans (``doc``, ``text_hash``, ``start``, ``stop``) covered by repeats; they may overlap."""
     spark = texts.sparkSession
     root = new_state_dir(spark, "passages")
-    buckets = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A bucket is held in memory as a whole, so their number grows with the texts.
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(32, size // BUCKET_BYTES)
     anchors = texts.mapInArrow(lambda b: batches_of(_anchor_batches(rows_in(b), buckets), _PACKED, size=16), "bucket int, anchors binary, repeats binary")
     anchors.groupBy("bucket").applyInArrow(_settle, SETTLED).write.parquet(f"{root}/settled")
     settled = spark.read.parquet(f"{root}/settled")
@@ -261,8 +265,8 @@ def cut_spans(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int
 _CUT_COLUMNS = ("kept", "n_bytes", "n_removed", "n_spans")
 
 
-def _without_repeats(docs: DataFrame) -> DataFrame:
-    """Each document's other columns as ``row``, its ``text`` and what is left of it."""
+def _without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """Each document's other columns as ``row`` and what is left of its text: bytes and counts, or only the ``text``."""
     others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row")
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(others, "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64(text).alias("text_hash"))
@@ -270,7 +274,7 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
     # A document's spans are at most as many as its anchors, so this list is bounded by its text.
     by_doc = spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = keyed.join(by_doc, ["doc", "text_hash"], "left").select("row", "text", "spans")
-    schema = joined.select("row", "text", F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in _CUT_COLUMNS[1:]]).schema
+    schema = joined.select("row", *(["text"] if as_text else [F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in _CUT_COLUMNS[1:]]])).schema
 
     def cut(batches):
         for batch in batches:
@@ -280,8 +284,11 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
                 raw = (t.as_py() or "").encode()
                 kept, removed, runs = cut_spans(raw, [(s["start"], s["stop"]) for s in spans.as_py() or []])
                 cuts.append((kept, len(raw), removed, runs))
-            columns = [pa.array([c[k] for c in cuts], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([row, texts, *columns], names=["row", "text", *_CUT_COLUMNS])
+            if as_text:
+                columns = [pa.array([kept.decode("utf-8", "ignore") if t.is_valid else None for t, (kept, *_) in zip(texts, cuts)], pa.string())]
+            else:
+                columns = [pa.array([c[k] for c in cuts], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([row, *columns], names=schema.names)
 
     return joined.mapInArrow(cut, schema)
 
@@ -297,16 +304,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from the texts; characters that a cut splits go, too.  Null texts stay null."""
-    cut = _without_repeats(docs)
-
-    def decoded(batches):
-        for batch in batches:
-            row, text, kept = batch.columns
-            left = [k.as_py().decode("utf-8", "ignore") if t.is_valid else None for t, k in zip(text, kept)]
-            yield pa.RecordBatch.from_arrays([row, pa.array(left, pa.string())], names=["row", "text"])
-
-    texts = cut.select("row", "text", "kept").mapInArrow(decoded, cut.select("row", "text").schema)
-    return texts.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    cut = _without_repeats(docs, as_text=True)
+    return cut.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
