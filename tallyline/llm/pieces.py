@@ -9,7 +9,9 @@ worked on independently:
    piece reaches over the cut.
 2. The matrices combine associatively, with maximum for sum and sum for
    product, which gives the best state at each cut.
-3. Each chunk is then segmented on its own between its two known states.
+3. Each chunk is then completed on its own between its two known states.  Only
+   its first and last words depend on them; the pieces of all words between
+   are found together with the matrix.
 
 So a long text gets the same score as if it were segmented in one go.
 
@@ -24,6 +26,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -34,9 +37,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.common import batches_of, read_documents, rows_in
+from tallyline.session import new_state_dir
 
 CHUNK = 16384
 SPACE = "▁"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _NEVER = -1e30
 _MOST_WORDS = 250_000
 
@@ -73,9 +78,22 @@ class Pieces:
         self.begins = {p[:k]: self.worst if k == 1 else _NEVER for p in self.score for k in range(1, len(p))} | self.score
         # A new word starts at a space that follows another character, unless some piece spans such a place.
         joined = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.score)
-        self.word = re.compile(".+" if joined else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
+        self.word = re.compile(".+" if joined else self._word_pattern(), re.DOTALL)
         self.known: dict[str, tuple[float, bytes]] = {}
 
+    def _word_pattern(self) -> str:
+        """Words as short as pieces allow, so that few distinct ones have to be segmented.
+
+        Besides spaces, line breaks end a word if no piece joins them to
+        anything else, and marks that follow a letter in no piece do after letters.
+        """
+        spelt = "\0".join(self.score)
+        alone = "".join(c for c in "\n\r\t" if not re.search(f"[^\0{SPACE}{c}]{c}|{c}[^\0{c}]", spelt)) or "\0"
+        after = "".join(c for c in string.punctuation if not re.search(f"[{_LETTERS}]{re.escape(c)}", spelt)) or "\0"
+        other = f"^{SPACE}{alone}{_LETTERS}"
+        more = f"(?:[{other}{re.escape(after)}][{other}]*[{_LETTERS}]*)*"
+        return f"{SPACE}*[{alone}]+|{SPACE}*(?:[{other}]+[{_LETTERS}]*|[{_LETTERS}]+){more}|{SPACE}+"
+
     def best(self, text: str, entry: int = 0, reach: int = 0) -> tuple[float, list[str]]:
         """Best score and pieces for ``text[entry:]``.
 
@@ -124,18 +142,20 @@ class Pieces:
                 self.known[word] = known
         return known
 
-    def transfer(self, text: str, ahead: str) -> np.ndarray:
-        """Best score from each entry state to each exit state of a chunk.
+    def parts(self, text: str) -> tuple[str, float, bytes, str | None]:
+        """A chunk's first word, the score and ids of all words between, and its last word (null if there is just one)."""
+        words = self.word.findall(text)
+        if len(words) < 2:
+            return text, 0.0, b"", None
+        middle = list(map(self.of_word, words[1:-1]))
+        return words[0], sum(score for score, _ in middle), b"".join([ids for _, ids in middle]), words[-1]
 
-        Whole words inside the chunk count alike for all states; only the
-        words at its ends depend on them.
-        """
-        first, middle, last = self._parts(text)
+    def transfer(self, first: str, inner: float, last: str | None, ahead: str) -> np.ndarray:
+        """Best score from each entry state to each exit state of a chunk, given its ``parts``."""
         size = self.longest
         matrix = np.full((size, size), _NEVER)
-        inner = sum(self.of_word(w)[0] for w in middle)
         if last is None:
-            for i in range(min(size, len(text) + 1)):
+            for i in range(min(size, len(first) + 1)):
                 for j in range(min(size - 1, len(ahead)) + 1):
                     matrix[i, j] = self.best(first + ahead[:j], i, j)[0]
             return matrix
@@ -144,16 +164,11 @@ class Pieces:
         matrix[:len(enter), :len(leave)] = np.maximum(np.add.outer(enter, leave) + inner, _NEVER)
         return matrix
 
-    def _parts(self, text: str) -> tuple[str, list[str], str | None]:
-        words = self.word.findall(text)
-        return (words[0], words[1:-1], words[-1]) if len(words) > 1 else (text, [], None)
-
-    def between(self, text: str, ahead: str, entry: int, leave: int) -> bytes:
+    def between(self, first: str, middle: bytes, last: str | None, ahead: str, entry: int, leave: int) -> bytes:
         """Ids of a chunk's pieces between two known states."""
-        first, middle, last = self._parts(text)
         if last is None:
             return self.ids(self.best(first + ahead[:leave], entry, leave)[1])
-        return b"".join([self.ids(self.best(first, entry)[1]), *(self.of_word(w)[1] for w in middle), self.ids(self.best(last + ahead[:leave], 0, leave)[1])])
+        return self.ids(self.best(first, entry)[1]) + middle + self.ids(self.best(last + ahead[:leave], 0, leave)[1])
 
     def decode(self, ids: bytes) -> str:
         raw = b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -185,7 +200,9 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 
 _ENCODED = pa.schema([("row", pa.string()), ("ids", pa.binary())])
 _CHUNKS = pa.schema([("row", pa.string()), ("chunk", pa.int32()), ("text", pa.string()), ("ahead", pa.string())])
-_MATRICES = pa.schema([("row", pa.string()), ("chunk", pa.int32()), ("matrix", pa.binary())])
+_MATRICES = pa.schema([
+    ("row", pa.string()), ("chunk", pa.int32()), ("matrix", pa.binary()), ("first", pa.string()), ("middle", pa.binary()), ("last", pa.string()), ("ahead", pa.string()),
+])
 _STATES = pa.schema([("row", pa.string()), ("chunk", pa.int32()), ("entry", pa.int32()), ("leave", pa.int32())])
 _PARTS = pa.schema([("row", pa.string()), ("chunk", pa.int32()), ("ids", pa.binary())])
 
@@ -208,7 +225,8 @@ def encode_long(texts: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
 
     def matrices(rows: Iterable[tuple]) -> Iterator[tuple]:
         for row, k, text, ahead in rows:
-            yield row, k, vocabulary(path).transfer(text, ahead).tobytes()
+            first, inner, middle, last = vocabulary(path).parts(text)
+            yield row, k, vocabulary(path).transfer(first, inner, last, ahead).tobytes(), first, middle, last, ahead
 
     def states(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
@@ -220,13 +238,16 @@ def encode_long(texts: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
         )
 
     def segment(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for row, k, text, ahead, entry, leave in rows:
-            yield row, k, vocabulary(path).between(text, ahead, entry, leave)
+        for row, k, *parts in rows:
+            yield row, k, vocabulary(path).between(*parts)
 
     chunks = _mapped(texts.select("row", "text"), cut, _CHUNKS).repartition("row", "chunk")
+    kept = new_state_dir(texts.sparkSession, "pieces")
+    _mapped(chunks, matrices, _MATRICES).write.parquet(kept)
+    segmented = texts.sparkSession.read.parquet(kept)
     # One small matrix for each chunk of a text.
-    known = _mapped(chunks, matrices, _MATRICES).groupBy("row").applyInArrow(states, "row string, chunk int, entry int, leave int")
-    parts = _mapped(chunks.join(known, ["row", "chunk"]).select("row", "chunk", "text", "ahead", "entry", "leave"), segment, _PARTS)
+    known = segmented.select("row", "chunk", "matrix").groupBy("row").applyInArrow(states, "row string, chunk int, entry int, leave int")
+    parts = _mapped(segmented.join(known, ["row", "chunk"]).select("row", "chunk", "first", "middle", "last", "ahead", "entry", "leave"), segment, _PARTS)
     ordered = parts.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
     return ordered.select("row", F.expr("aggregate(parts, cast('' as binary), (s, p) -> concat(s, p.ids))").alias("ids"))
 

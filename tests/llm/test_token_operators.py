@@ -67,15 +67,29 @@ def test_chunks_score_like_whole_texts():
     score = lambda ids: sum(v.score.get(v.text[i], 0) for i in np.frombuffer(ids, "<u4"))
     for size in (17, 40):
         for _ in range(60):
-            text = pieces.marked("".join(draw.choice(["the", " ", "ing", "é", "\n", "日本", "tion", "  ", "zq"]) for _ in range(40)))
+            text = pieces.marked("".join(draw.choice(["the", " ", "ing", "é", "\n", "日本", "tion", "  ", "zq", ".", ",", "...", "(", "'s", "#"]) for _ in range(40)))
             chunks = [(text[i:i + size], text[i + size:i + size + v.longest - 1]) for i in range(0, len(text), size)]
-            states = pieces.best_states([v.transfer(*c) for c in chunks])
-            ids = b"".join(v.between(*c, a, b) for c, a, b in zip(chunks, states, states[1:]))
+            parts = [(*v.parts(text), ahead) for text, ahead in chunks]
+            states = pieces.best_states([v.transfer(first, inner, last, ahead) for first, inner, _, last, ahead in parts])
+            ids = b"".join(v.between(first, middle, last, ahead, a, b) for (first, _, middle, last, ahead), a, b in zip(parts, states, states[1:]))
             whole = b"".join(v.of_word(w)[1] for w in v.word.findall(text))
             assert v.decode(ids) == v.decode(whole) == text.replace(pieces.SPACE, " ")[1:]
             assert abs(score(ids) - score(whole)) < 1e-6
 
 
+def test_segmentation_has_the_best_score():
+    v = pieces.vocabulary(pieces.default_pieces())
+    draw = random.Random(6)
+    for _ in range(200):
+        text = pieces.marked("".join(draw.choice(["the", " ", "ing", "é", "\n", "x", "--", ".", "(", "'s", "12"]) for _ in range(6)))[:16]
+        best = [0.0] + [-1e30] * len(text)
+        for end in range(1, len(text) + 1):
+            # A character outside the vocabulary costs as much as the dearest step.
+            best[end] = max(best[k] + v.score.get(text[k:end], v.worst if end == k + 1 else -1e30) for k in range(end))
+        assert abs(sum(v.of_word(w)[0] for w in v.word.findall(text)) - best[-1]) < 1e-6
+        assert "".join(v.word.findall(text)) == text
+
+
 def test_pieces_round_trip(odd_docs, no_docs):
     path = pieces.default_pieces()
     rows = pieces.encode_pieces(odd_docs, path, chunk=1000).collect()
