@@ -43,6 +43,10 @@ def _fold_loose_udf(s: pd.Series) -> pd.Series:
     return s.map(_fold_loose, na_action="ignore")
 
 
+# Spark copies a function that it knows to be repeatable into filters on its result, and would then run it twice.
+_fold_udf, _fold_loose_udf = _fold_udf.asNondeterministic(), _fold_loose_udf.asNondeterministic()
+
+
 def fold_name(c: Column | str) -> Column:
     """Unicode NFC, surrounding white space removed, upper-cased."""
     return _fold_udf(F.col(c) if isinstance(c, str) else c)

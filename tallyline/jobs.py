@@ -82,6 +82,9 @@ JOBS: dict[str, Callable] = {
         extracts.load_landed_extracts,
         extracts.landed_file_reports,
         incidents.project_incident_totals,
+        incidents.estimate_missing_reports,
+        catalog.catalog_tree,
+        names.distinctive_names_by_area,
         comparisons.crime_drivers_regression,
         comparisons.similar_jurisdictions,
         panel.area_year_panel,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.parsing import trimmed
+from tallyline.functions.parsing import empty_as_null, trimmed
 from tallyline.operators.relational import count_by
+from tallyline.plans.extracts import parse_extracts
+from tallyline.sources.schemas import EXTRACT_FIELDS
 from tallyline.sources.tables import read_table
 from tallyline.sources.writers import write_table
 
@@ -24,6 +26,35 @@ def load_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _catalog(spark, tables_dir).dropDuplicates(["commodity_code"])
 
 
+def catalog_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``[level, code, parent, label, n_labels, n_rows, n_commodities]``: one agreed label and parent for each product code.
+
+    Catalog entries and the loaded lines of landed product files each name a
+    segment, a family and a class.  A code's most frequent label and parent
+    count, the smallest in byte order if several are.  White space around
+    labels doesn't matter; empty ones and empty parents don't count.
+    """
+    names = EXTRACT_FIELDS["products"]
+    landed = parse_extracts(read_table(spark, tables_dir, "landed_lines")).where("loaded and kind = 'products'")
+    rows = load_catalog_entries(spark, tables_dir).select(*names, F.lit(1).alias("listed")).unionByName(
+        landed.select(*[F.get("fields", k).alias(n) for k, n in enumerate(names)], F.lit(0).alias("listed"))
+    )
+    levels, above = [], F.lit(None).cast("string")
+    for level, code, label in (("segment", *names[:2]), ("family", *names[2:4]), ("class", *names[4:])):
+        levels.append(F.struct(F.lit(level).alias("level"), F.col(code).alias("code"), above.alias("parent"), trimmed(label).alias("label")))
+        above = empty_as_null(code)
+    named = rows.select("listed", F.inline(F.array(*levels))).where("code != ''").withColumn("label", empty_as_null("label"))
+    counted = named.groupBy("level", "code", "parent", "label").agg(F.count("*").alias("n"), F.sum("listed").alias("listed"))
+    # Labels and parents of a code are ranked apart, in one more aggregate over both.
+    labels = counted.groupBy("level", "code", "label").agg(F.sum("n").alias("n"), F.sum("listed").alias("listed"))
+    parents = counted.where("parent is not null").groupBy("level", "code", "parent").agg((-F.sum("n")).alias("rank"))
+    best = lambda c, rank: F.min(F.when(F.col(c).isNotNull(), F.struct(rank.alias("rank"), c)))[c].alias(c)
+    return labels.unionByName(parents, allowMissingColumns=True).groupBy("level", "code").agg(
+        best("parent", F.col("rank")), best("label", -F.col("n")), F.count("label").alias("n_labels"),
+        F.sum("n").alias("n_rows"), F.sum("listed").alias("n_commodities"),
+    )
+
+
 def write_catalog_entries(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the taxonomy clustered and sorted by commodity code; reruns replace it.
 

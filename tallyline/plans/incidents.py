@@ -113,6 +113,39 @@ def incidents_missing_quarters(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def _quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reports for a quarter of a four-digit year with a readable total, as ``t``."""
+    return (
+        _incidents(spark, tables_dir)
+        .where(is_year4("year") & F.col("quarter").isin(*QUARTERS))
+        .distinct()
+        .withColumn("t", parse_int32("total"))
+        .where(F.col("t").isNotNull())
+    )
+
+
+def estimate_missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``[area, year, reported, estimated, reported_quarters, missing_quarters]``: totals as if no agency had left a gap.
+
+    A quarter without a report between an agency's first and last ones is
+    filled with the agency's mean, raised or lowered as other agencies of its
+    type were in that quarter.
+    """
+    agency = ["area", "agency", "agency_type"]
+    quarter = F.col("year").cast("int") * 4 + F.substring("quarter", 2, 1).cast("int") - 1
+    values = _quarterly(spark, tables_dir).groupBy(*agency, quarter.alias("at")).agg(F.sum(F.col("t").cast("bigint")).alias("value"))
+    own = Window.partitionBy(*agency)
+    seen = values.withColumns({"mean": F.avg("value").over(own), "next": F.lead("at").over(own.orderBy("at"))})
+    index = seen.groupBy("agency_type", "at").agg(F.try_divide(F.sum("value").cast("double"), F.sum("mean")).alias("index"))
+    gaps = seen.where(F.col("next") > F.col("at") + 1).select("area", "agency_type", "mean", F.explode(F.sequence(F.col("at") + 1, F.col("next") - 1)).alias("at"))
+    filled = gaps.join(index, ["agency_type", "at"], "left").select("area", "at", (F.col("mean") * F.coalesce("index", F.lit(1.0))).alias("estimate"))
+    both = seen.select("area", "at", "value").unionByName(filled, allowMissingColumns=True)
+    return both.groupBy("area", F.floor(F.col("at") / 4).cast("int").alias("year")).agg(
+        F.coalesce(F.sum("value"), F.lit(0)).alias("reported"), F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("estimated"),
+        F.count("value").alias("reported_quarters"), F.count("estimate").alias("missing_quarters"),
+    )
+
+
 def incident_spike_flags(spark: SparkSession, tables_dir: str, min_quarters: int = 8) -> DataFrame:
     """Agency quarters whose total exceeds the agency's mean by three standard deviations.
 
@@ -120,13 +153,7 @@ def incident_spike_flags(spark: SparkSession, tables_dir: str, min_quarters: int
     skipped.  The per-agency statistics use a window over the agency's
     year-quarters, which are few per agency, so no raw rows are windowed.
     """
-    df = (
-        _incidents(spark, tables_dir)
-        .where(is_year4("year") & F.col("quarter").isin(*QUARTERS))
-        .distinct()
-        .withColumn("t", parse_int32("total"))
-        .where(F.col("t").isNotNull())
-    )
+    df = _quarterly(spark, tables_dir)
     per_q = df.groupBy("area", "agency", F.col("year").cast("int").alias("year"), "quarter").agg(
         F.sum(F.col("t").cast("bigint")).alias("value")
     )

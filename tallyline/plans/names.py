@@ -343,6 +343,28 @@ def new_names_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def distinctive_names_by_area(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``[area, rank, name, births, expected, score]``: the ``k`` names that set each jurisdiction apart.
+
+    ``expected`` births follow from a name's overall popularity and the area's
+    size.  Names given more often are ranked by the log-likelihood ratio
+    between both, which favours neither rare names nor large areas.
+    """
+    here = _latest_folded(spark, tables_dir, ["area"]).groupBy("area", "name").agg(F.sum("births").alias("births"))
+    # One row for each area.
+    everywhere = Window.partitionBy(F.lit(0))
+    areas = here.groupBy("area").agg(F.sum("births").alias("in_area")).withColumn("in_all", F.sum("in_area").over(everywhere))
+    totals = here.groupBy("name").agg(F.sum("births").alias("of_name"))
+    known = here.join(areas, "area").join(totals, "name").withColumn("expected", F.expr("double(in_area) * of_name / in_all"))
+    part = lambda seen, due: F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
+    rest = F.col("of_name") - F.col("births")
+    score = 2 * (part(F.col("births"), F.col("expected")) + part(rest, F.col("of_name") - F.col("expected")))
+    best = Window.partitionBy("area").orderBy(F.desc("score"), "name")
+    return known.where("births > expected").withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "area", "rank", "name", "births", "expected", "score"
+    )
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 

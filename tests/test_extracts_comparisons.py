@@ -6,7 +6,6 @@ import collections
 import datetime as dt
 import glob
 import math
-import os
 import random
 import re
 
@@ -14,7 +13,8 @@ import numpy as np
 import pytest
 
 from conftest import rows_of
-from tallyline.plans import comparisons, extracts, incidents, landing, series
+from tallyline.functions.folding import fold_value
+from tallyline.plans import catalog, comparisons, extracts, incidents, landing, names
 from tallyline.sources.tables import read_table
 
 WIDTH = {"names": 4, "products": 6, "incidents": 9}
@@ -114,7 +114,7 @@ def test_file_rejects_list_first_and_resent_files(spark, request, which):
     assert sorted(map(tuple, landing.indicator_file_rejects(spark, tables_dir).collect())) == sorted(want_indicators)
 
 
-def number(text, scale=1):
+def number(text):
     return float(text.rstrip("%")) if text is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?%?", text, re.ASCII) else None
 
 
@@ -243,3 +243,76 @@ def test_projected_totals_equal_plain_loop(spark, request, which, last_year):
     assert [g[:3] for g in got] == [w[:3] for w in sorted(want)]
     assert [g[3] for g in got] == pytest.approx([w[3] for w in sorted(want)])
     assert got[0][3] == got[0][2]
+
+
+def favourite(counter):
+    return min(counter, key=lambda c: (-counter[c], c.encode()), default=None)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_product_tree_equals_plain_counting(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    rows = {r.commodity_code: (*r[:6], 1) for r in read_table(spark, tables_dir, "catalog_entries").collect()}
+    rows = list(rows.values()) + [(*f, 0) for _, kind, data, f in extract_lines(spark, tables_dir) if data and kind == "products" and len(f) == 6]
+    labels, parents, n = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter), collections.defaultdict(lambda: [0, 0])
+    for *codes, listed in rows:
+        for k, level in enumerate(("segment", "family", "class")):
+            code, label = codes[2 * k], re.sub(r"^\s+|\s+$", "", codes[2 * k + 1] or "", flags=re.ASCII)
+            if code:
+                n[level, code][0] += 1
+                n[level, code][1] += listed
+                labels[level, code][label] += bool(label)
+                parents[level, code][codes[2 * k - 2] if k else ""] += bool(k and codes[2 * k - 2])
+    want = []
+    for key, counts in n.items():
+        found, above = +labels[key], +parents[key]
+        want.append((*key, favourite(above), favourite(found), len(found), *counts))
+    assert sorted(map(tuple, catalog.catalog_tree(spark, tables_dir).collect()), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_distinctive_names_equal_plain_scores(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    here = collections.Counter()
+    for r in names.latest_name_counts(spark, tables_dir).collect():
+        if fold_value(r.first_name):
+            here[r.area, fold_value(r.first_name)] += r.births
+    in_area, of_name = collections.Counter(), collections.Counter()
+    for (area, name), n in here.items():
+        in_area[area] += n
+        of_name[name] += n
+    found = collections.defaultdict(list)
+    for (area, name), n in here.items():
+        due = in_area[area] * of_name[name] / in_area.total()
+        if n > due:
+            rest = of_name[name] - n
+            score = 2 * (n * math.log(n / due) + (rest * math.log(rest / (of_name[name] - due)) if rest else 0))
+            found[area].append((-round(score, 6), name.encode(), n, round(due, 6)))
+    want = [(area, rank, name.decode(), n, due, -score) for area, rows in found.items() for rank, (score, name, n, due) in enumerate(sorted(rows)[:10], 1)]
+    got = [(r.area, r.rank, r.name, r.births, round(r.expected, 6), round(r.score, 6)) for r in names.distinctive_names_by_area(spark, tables_dir).collect()]
+    assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_missing_reports_equal_plain_estimates(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    values = collections.defaultdict(collections.Counter)
+    for r in set(map(tuple, read_table(spark, tables_dir, "incident_counts").collect())):
+        area, year, agency, kind, quarter, _, total, *_ = r
+        if re.fullmatch("[0-9]{4}", year, re.ASCII) and quarter in ("Q1", "Q2", "Q3", "Q4") and re.fullmatch("[+-]?[0-9]+", total or "", re.ASCII) and -(2**31) <= int(total) < 2**31:
+            values[area, agency, kind][int(year) * 4 + int(quarter[1]) - 1] += int(total)
+    mean = {a: v.total() / len(v) for a, v in values.items()}
+    want = collections.defaultdict(lambda: [0, 0.0, 0, 0])
+    for (area, agency, kind), v in values.items():
+        for at in range(min(v), max(v) + 1):
+            row = want[area, at // 4]
+            if at in v:
+                row[0], row[2] = row[0] + v[at], row[2] + 1
+                continue
+            like = [a for a in values if a[2] == kind and at in values[a]]
+            due = sum(mean[a] for a in like)
+            row[1], row[3] = row[1] + mean[area, agency, kind] * (sum(values[a][at] for a in like) / due if due else 1), row[3] + 1
+    got = sorted(map(tuple, incidents.estimate_missing_reports(spark, tables_dir).collect()))
+    want = sorted((*k, *row) for k, row in want.items())
+    assert [(*g[:3], *g[4:]) for g in got] == [(*w[:3], *w[4:]) for w in want]
+    assert [g[3] for g in got] == pytest.approx([w[3] for w in want])

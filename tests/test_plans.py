@@ -18,6 +18,7 @@ FOLDING_JOBS = {
     "unisex_names",
     "new_names_by_year",
     "name_variant_clusters",
+    "distinctive_names_by_area",
 }
 # Jobs that run eagerly (their plans are built while they run).
 EAGER_JOBS = {"name_variant_clusters", "load_landed_extracts"}
@@ -63,3 +64,9 @@ def test_strict_alignment_takes_one_exchange(spark, small_dir):
 def test_folded_name_jobs_scan_their_table_once(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+@pytest.mark.parametrize("job", [names.name_year_trend, names.unisex_names, names.new_names_by_year, names.distinctive_names_by_area])
+def test_names_are_folded_once(spark, small_dir, job):
+    steps = plan_of(job(spark, small_dir)).split("\n\n")[0]
+    assert steps.count("ArrowEvalPython") == steps.count("Scan parquet")
