@@ -1,7 +1,8 @@
 """Packing documents into training windows beside their lexical neighbours.
 
-Documents are encoded once.  Each task then holds an inverted BM25 index over
-a shard of the corpus (two million ids).  A document seeds a window; the
+Documents are encoded once and dealt out by topic, so that like documents meet
+in one shard wherever they stood in the corpus.  Each task then holds an
+inverted BM25 index over a shard (two million ids).  A document seeds a window; the
 index returns the unused documents most like it, which fill the window in
 order of score.  The one that reaches past the end is cut there, and its rest
 seeds the next window, so windows are full.  What is left at the end of a
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 from tallyline.llm.common import batches_of, default_tokenizer, read_documents, rows_in
 from tallyline.llm.hashing import repeat_number
 from tallyline.llm.tokens import END_ID, encoder
+from tallyline.llm.topics import B, K1, Topics, fit_topics
 from tallyline.session import new_state_dir
 
 WINDOW = 4096
 SHARD_IDS = 2 << 20
-K1, B = 1.2, 0.75
 COMMON = 16
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _PIECES = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
-_TOKENS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
+_TOKENS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("topic", pa.int32())])
 _COUNTS = pa.schema([("id", pa.int64()), ("n_docs", pa.int64())])
 
 
@@ -97,7 +98,7 @@ def reading_order(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, c
 def _shards(rows: Iterable[tuple], shard_ids: int) -> Iterator[list[tuple]]:
     held, total = [], 0
     for row in rows:
-        held.append((row[0], np.frombuffer(row[2], "<u4")))
+        held.append((row[0], unpacked(row[1], row[2])))
         total += row[1]
         if total >= shard_ids:
             yield held
@@ -138,21 +139,30 @@ def pack_shards(shards: Iterable[list[tuple]], idf: np.ndarray, mean_length: flo
 def _placed(pieces: list[tuple], sequence: int) -> Iterator[tuple]:
     offset = 0
     for doc_id, start, ids, total in pieces:
-        yield doc_id, start, len(ids), total, sequence, offset, ids.tobytes()
+        yield doc_id, start, len(ids), total, sequence, offset, ids.astype("<u4").tobytes()
         offset += len(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each document's ids (little-endian, 32 bits each), closed by the end id."""
+def packed(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each if all fit, else in four."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
+def unpacked(n: int, ids: bytes) -> np.ndarray:
+    return np.frombuffer(ids, f"<u{len(ids) // n}")
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, topics: Topics) -> DataFrame:
+    """Each document's ids, closed by the end id, and its topic."""
 
     def rows(batches):
         encode, end = encoder(tokenizer).encode, END_ID.to_bytes(4, "little")
         for doc_id, text in rows_in(batches):
-            ids = encode(text) + end
-            yield doc_id, len(ids) // 4, ids
+            ids = np.frombuffer(encode(text) + end, "<u4")
+            yield doc_id, len(ids), packed(ids), topics.nearest(ids)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda b: batches_of(rows(b), _TOKENS, weight=lambda r: len(r[2])), "doc_id long, n_tokens long, ids binary"
+        lambda b: batches_of(rows(b), _TOKENS, weight=lambda r: len(r[2])), "doc_id long, n_tokens long, ids binary, topic int"
     )
 
 
@@ -164,8 +174,8 @@ def id_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
 
     def counts(batches):
         held = np.zeros(1 << 16, np.int64)
-        for (ids,) in rows_in(batches):
-            distinct = np.unique(np.frombuffer(ids, "<u4"))
+        for n, ids in rows_in(batches):
+            distinct = np.unique(unpacked(n, ids))
             if distinct[-1] >= len(held):
                 held = np.concatenate([held, np.zeros(int(distinct[-1]) + 1, np.int64)])
             held[distinct] += 1
@@ -173,7 +183,7 @@ def id_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], schema=_COUNTS)
 
     n, mean = tokens.agg(F.count("*"), F.avg("n_tokens")).first()
-    found = tokens.select("ids").mapInArrow(counts, "id long, n_docs long").groupBy("id").agg(F.sum("n_docs").alias("n_docs")).toPandas()
+    found = tokens.select("n_tokens", "ids").mapInArrow(counts, "id long, n_docs long").groupBy("id").agg(F.sum("n_docs").alias("n_docs")).toPandas()
     docs_with = np.zeros(int(found["id"].max()) + 1 if n else 1)
     docs_with[found["id"]] = found["n_docs"]
     return np.log1p((n - docs_with + 0.5) / (docs_with + 0.5)), mean or 1.0
@@ -187,7 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     """
     spark = docs.sparkSession
     path = new_state_dir(spark, "packing_tokens")
-    encode_documents(docs, tokenizer).write.parquet(path)
+    encode_documents(docs, tokenizer, fit_topics(docs, tokenizer)).write.parquet(path)
     tokens = spark.read.parquet(path)
     idf, mean_length = id_weights(tokens)
 
@@ -196,7 +206,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
         pieces = pack_shards(_shards(rows_in(batches), shard_ids), idf, mean_length, window, first)
         return batches_of(pieces, _PIECES, weight=lambda r: len(r[6]))
 
-    return tokens.mapInArrow(pack, PIECES)
+    # The row's number splits topics that hold much of the corpus, and fixes the order if a task runs again.
+    place = ["topic", "row"]
+    dealt = tokens.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*place).sortWithinPartitions(*place)
+    return dealt.select("doc_id", "n_tokens", "ids").mapInArrow(pack, PIECES)
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 
-from tallyline.llm import fingerprints, packing, pieces, sharding, token_store
+from tallyline.llm import fingerprints, packing, pieces, sharding, token_store, topics
 from tallyline.llm.common import default_tokenizer
 from tallyline.llm.tokens import WordEncoder
 
@@ -117,3 +117,21 @@ def test_fingerprints(odd_docs, no_docs):
     assert of[0] == of[1] and of[4] == of[5] != of[8]
     assert next(r.near_next for r in rows if r.doc_id == 8) > 0.9
     assert fingerprints.fingerprint_edits(no_docs).count() == 0
+
+
+def test_documents_on_one_topic_are_packed_together(spark):
+    draw = random.Random(8)
+    words = ["red blue green pink grey brown white black".split(), "iron gold zinc lead tin nickel silver copper".split()]
+    docs = spark.createDataFrame([(k, " ".join(draw.choices(words[k % 2], k=60))) for k in range(400)], "doc_id long, text string").repartition(4)
+    found = topics.fit_topics(docs, default_tokenizer())
+    topic = {r.doc_id: r.topic for r in packing.encode_documents(docs, default_tokenizer(), found).collect()}
+    assert not {topic[k] for k in range(0, 400, 2)} & {topic[k] for k in range(1, 400, 2)}
+    windows = collections.defaultdict(set)
+    for r in packing.pack_documents(docs, default_tokenizer(), window=256).collect():
+        windows[r.sequence_id].add(r.doc_id % 2)
+    assert sum(len(w) == 2 for w in windows.values()) <= len(windows) // 10
+
+
+def test_ids_keep_their_value_in_two_or_four_bytes():
+    for ids in ([0, 65535], [0, 65536], [7]):
+        assert packing.unpacked(len(ids), packing.packed(np.array(ids))).tolist() == ids
