@@ -152,24 +152,24 @@ def _linked(rows: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _joining(table: pa.Table) -> pa.Table:
-    """Links between texts of one block that join parts which are still unconnected."""
-    keys = table.column("text_key").to_pylist()
-    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(len(keys), -1)
+    """Pairs of parts that texts of one block link, none that others already connect."""
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(table.num_rows, -1)
     cells = table.column("cells")
-    part = np.unique(np.array([p.hex() for p in table.column("part").to_pylist()]), return_inverse=True)[1]
+    own = table.column("part").to_pylist()
+    part = np.unique(np.array([p.hex() for p in own]), return_inverse=True)[1]
     found = []
-    for k in range(len(keys) - 1):
+    for k in range(len(own) - 1):
         others = np.flatnonzero(part[k + 1:] != part[k]) + k + 1
         near = others[np.count_nonzero(sketches[others] == sketches[k], axis=1) >= LEAST_EQUAL]
         for other in near:
             if part[other] != part[k] and alike(cells[k].as_py(), cells[other].as_py()):
-                found.append((keys[k], keys[other]))
+                found.append((own[k], own[other]))
                 part[part == part[other]] = part[k]
     return pa.Table.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], schema=_AGREEING)
 
 
 def _links_across(members: DataFrame, texts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Links between texts (``band``, ``text_key``, ``n_runs``, ``part``) that share a band but not a part.
+    """Pairs of parts that are linked by texts (``band``, ``text_key``, ``n_runs``, ``part``) of one band.
 
     The texts of a band are compared in pairs of blocks, so that a task holds
     at most about ``2 * BLOCK`` of them, with ``2 * BLOCK_RUNS`` runs; only
@@ -180,7 +180,7 @@ def _links_across(members: DataFrame, texts: DataFrame, cells: DataFrame) -> Dat
     own = F.pmod(F.xxhash64("text_key"), blocks).cast("int").alias("own")
     dealt = members.join(size.select("band", "n"), "band").select("band", "text_key", "part", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     return dealt.join(texts.select("text_key", "sketch"), "text_key").join(cells, "text_key").select(
-        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "text_key", "part", "sketch", "cells"
+        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "part", "sketch", "cells"
     ).groupBy("band", "one", "two").applyInArrow(_joining, "src binary, dst binary")
 
 
@@ -225,13 +225,15 @@ def _placed(docs: DataFrame) -> DataFrame:
     member = crowded.where("text_key != leader").join(parts, F.col("text_key") == F.col("node"), "left").select(
         "band", "text_key", "n_runs", F.coalesce("component", "text_key").alias("part")
     )
-    more = kept(_links_across(member, texts, cells), "more_links")
-    if not more.isEmpty():
-        parts = connected_components(spark, links.unionByName(more))
-
-    return sketches.select("doc_id", "text_key").join(parts, F.col("text_key") == F.col("node"), "left").select(
+    joined = kept(_links_across(member, texts, cells), "joined_parts")
+    placed = sketches.select("doc_id", "text_key").join(parts, F.col("text_key") == F.col("node"), "left").select(
         "doc_id", "text_key", F.coalesce("component", "text_key").alias("part")
     )
+    if joined.isEmpty():
+        return placed
+    # Only the parts are connected anew, not the texts in them.
+    whole = connected_components(spark, joined).select(F.col("node").alias("part"), "component")
+    return placed.join(whole, "part", "left").select("doc_id", "text_key", F.coalesce("component", "part").alias("part"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
