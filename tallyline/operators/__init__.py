@@ -14,7 +14,7 @@ from tallyline.operators.joins import (
     join_outer,
     join_pair,
 )
-from tallyline.operators.latest import count_copies, earliest_per_key, latest_per_key
+from tallyline.operators.latest import count_copies, drop_copies, earliest_per_key, latest_per_key
 from tallyline.operators.relational import (
     collect_by,
     count_by,
@@ -36,6 +36,7 @@ __all__ = [
     "collect_by",
     "count_by",
     "count_copies",
+    "drop_copies",
     "earliest_per_key",
     "filter_contains_any",
     "filter_equals",

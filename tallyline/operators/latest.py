@@ -12,11 +12,15 @@ cannot merge keys.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Different rows that one task groups by all their columns; each takes some 200 bytes, twice.
+ROWS_PER_TASK = 500_000
+
 
 def latest_per_key(
     df: DataFrame,
@@ -50,6 +54,24 @@ def earliest_per_key(
     return _grouped(df, keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
-def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+def gather_copies(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The same rows, dealt out so that equal ones meet and no task gets many more than ``rows_per_task`` different ones.
+
+    Grouping by whole rows keeps every different row in memory.  A fixed number
+    of tasks would therefore need more memory the longer the table is, so their
+    number follows the rows.  Rows are counted first, which reads no column of
+    a Parquet table.
+    """
+    tasks = math.ceil(df.count() / rows_per_task)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *df.columns) if tasks > usual else df.repartition(*df.columns)
+
+
+def count_copies(df: DataFrame, name: str = "copies", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each distinct row with its number of occurrences (null equal to null)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    return gather_copies(df, rows_per_task).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def drop_copies(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each distinct row once (null equal to null)."""
+    return gather_copies(df, rows_per_task).distinct()

@@ -14,6 +14,8 @@ from tallyline.operators import (
     audit_join_keys,
     collect_by,
     count_by,
+    count_copies,
+    drop_copies,
     filter_contains_any,
     filter_equals,
     filter_in,
@@ -139,3 +141,13 @@ def test_strict_join_keeps_value_types_and_rejects_null_keys(spark):
     assert [tuple(r) for r in got.collect()] == [("2011", 1, 1.5)]
     with pytest.raises(Exception, match="exactly one row"):
         join_pair(left, right, "year", strict="fail").collect()
+
+
+@pytest.mark.parametrize("group", [count_copies, drop_copies])
+def test_whole_rows_are_grouped_in_more_tasks_as_tables_grow(spark, group):
+    rows = spark.range(2000).selectExpr("cast(id % 1500 as string) as a", "if(id % 3 = 0, null, 'x') as b")
+    grouped = group(rows, rows_per_task=100)
+    assert grouped.rdd.getNumPartitions() == 20
+    sizes = grouped.rdd.glom().map(len).collect()
+    assert sum(sizes) == 1500 and max(sizes) < 150
+    assert sorted(map(str, group(rows).collect())) == sorted(map(str, grouped.collect()))
