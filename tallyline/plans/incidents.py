@@ -17,6 +17,7 @@ from tallyline.functions.parsing import (
     parse_int32,
     parse_int_or_default,
 )
+from tallyline.operators.latest import drop_copies
 from tallyline.sources.schemas import BIAS_COLUMNS, INCIDENT_COUNT_COLUMNS
 from tallyline.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def incidents_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     ignored; ``incidents`` is 0 when none parse.  Only jurisdictions present
     in ``areas`` appear.
     """
-    reports = _counted(_incidents(spark, tables_dir)).distinct()
+    reports = drop_copies(_counted(_incidents(spark, tables_dir)))
     per = reports.groupBy("area", F.col("year").cast("int").alias("year")).agg(
         F.coalesce(F.sum(parse_int32("total").cast("bigint")), F.lit(0).cast("bigint")).alias("incidents"),
         F.count(F.lit(1)).alias("reports"),
@@ -61,7 +62,7 @@ def project_incident_totals(spark: SparkSession, tables_dir: str, last_year: int
     totals grow from each age to the next, and a younger year is expected to
     grow by the same factors.  The oldest year stays as it is known.
     """
-    reports = _counted(_incidents(spark, tables_dir)).distinct().select(
+    reports = drop_copies(_counted(_incidents(spark, tables_dir))).select(
         F.col("year").cast("int").alias("year"), F.year("reported_at").alias("reported"), parse_int32("total").cast("bigint").alias("total")
     ).where((F.col("year") <= last_year) & (F.col("reported") <= last_year))
     # From here on there is one row for each year and age at most.
@@ -115,10 +116,9 @@ def incidents_missing_quarters(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct reports for a quarter of a four-digit year with a readable total, as ``t``."""
+    reports = _incidents(spark, tables_dir).where(is_year4("year") & F.col("quarter").isin(*QUARTERS))
     return (
-        _incidents(spark, tables_dir)
-        .where(is_year4("year") & F.col("quarter").isin(*QUARTERS))
-        .distinct()
+        drop_copies(reports)
         .withColumn("t", parse_int32("total"))
         .where(F.col("t").isNotNull())
     )
@@ -202,7 +202,7 @@ INCIDENT_TYPED_COLUMNS = (
 
 def load_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct reports with a four-digit year, typed: counts int, population bigint."""
-    df = _counted(_incidents(spark, tables_dir)).distinct()
+    df = drop_copies(_counted(_incidents(spark, tables_dir)))
     return df.select(
         "area",
         F.col("year").cast("int").alias("year"),

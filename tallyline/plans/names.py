@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.folding import fold_label, fold_name, fold_value
 from tallyline.functions.parsing import is_year4, parse_births, parse_int_or_default
-from tallyline.operators.latest import count_copies
+from tallyline.operators.latest import count_copies, drop_copies
 from tallyline.operators.relational import count_by, filter_equals
 from tallyline.operators.topk import top_k_per_group
 from tallyline.plans.common import (
@@ -176,7 +176,7 @@ def late_name_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows, typed (year int, births bigint, rank int or null); exact repeats of a raw row are kept once."""
-    return typed_name_rows(_names(spark, tables_dir).distinct())
+    return typed_name_rows(drop_copies(_names(spark, tables_dir)))
 
 
 def name_counts_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import parse_int32, parse_percent, parse_rate
+from tallyline.operators.latest import drop_copies
 from tallyline.plans.common import NON_VIOLENT, POVERTY, VIOLENT, calendar_indicators, latest_valid_names
 from tallyline.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def _measures(spark: SparkSession, tables_dir: str, first_year: int, last_year:
     areas = read_table(spark, tables_dir, "areas", ["area", "region", "population"])
     series = read_table(spark, tables_dir, "yearly_series", ["area", "series", "year", "value"])
     indicators = read_table(spark, tables_dir, "indicators", ["period", "unemployment_rate", "area"])
-    incidents = read_table(spark, tables_dir, "incident_counts").where(in_years).distinct()
+    incidents = drop_copies(read_table(spark, tables_dir, "incident_counts").where(in_years))
     names = latest_valid_names(read_table(spark, tables_dir, "name_counts").where(in_years))
     sources = [
         areas.select("area", F.explode(F.lit(years)).alias("year"), "region", "population", F.lit(True).alias("listed")),
