@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import parse_grouped_bigint, parse_money, parse_percent, parse_rate
 from tallyline.operators.joins import join_many
+from tallyline.operators.nearest import nearest_rows
 from tallyline.plans.common import POVERTY, VIOLENT, calendar_indicators
 from tallyline.sources.tables import read_table
 
 MEASURES = ("poverty", "population", "income", "unemployment")
-# Cells are halved this many times, from one that holds all places.
-LEVELS = 12
 
 
 def crime_drivers_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,49 +68,25 @@ def _measured_areas(spark: SparkSession, tables_dir: str, year: int) -> DataFram
     }, ["area", "year"], strict="drop").dropna(subset=list(MEASURES)).select("area", *MEASURES)
 
 
-def _scales(areas: DataFrame) -> tuple[dict[str, float], dict[str, float], float]:
-    """Population standard deviation and smallest value of each measure that varies, and the widest scaled range."""
+def _deviations(areas: DataFrame) -> dict[str, float]:
+    """Population standard deviation of each measure; infinite for one that doesn't vary, so that it has no weight."""
     whole = lambda m: (F.col(m) * 100).cast("decimal(18,0)")
     found = areas.agg(F.count("*").alias("n"), *[
-        f(whole(m)).alias(f"{m}_{name}") for m in MEASURES
-        for name, f in (("sum", F.sum), ("squares", lambda c: F.sum(c * c)), ("min", F.min), ("max", F.max))
+        f(whole(m)).alias(f"{m}_{name}") for m in MEASURES for name, f in (("sum", F.sum), ("squares", lambda c: F.sum(c * c)))
     ]).first()
-    n, deviation, least, widest = found["n"], {}, {}, 0.0
+    n, deviation = found["n"], dict.fromkeys(MEASURES, math.inf)
     for m in MEASURES if n else ():
         varied = n * int(found[f"{m}_squares"]) - int(found[f"{m}_sum"]) ** 2
         if varied:
             deviation[m] = math.sqrt(varied) / n / 100
-            least[m] = float(found[f"{m}_min"]) / 100
-            widest = max(widest, float(found[f"{m}_max"] - found[f"{m}_min"]) / 100 / deviation[m])
-    return deviation, least, widest
+    return deviation
 
 
 def similar_jurisdictions(spark: SparkSession, tables_dir: str, year: int = 2012, k: int = 10) -> DataFrame:
     """``[area, rank, peer, distance]``: the ``k`` areas most like each area in size, income, poverty and unemployment.
 
-    Measures are divided by their standard deviation.  To find neighbours
-    without comparing all areas, space is divided into cells on several levels,
-    each with half the width of the one before.  The finest cell around an area
-    that holds ``k`` others bounds the distance of its ``k`` nearest: it is at
-    most twice the cell's width.  They must therefore lie in the cells of the
-    next wider level that touch the area's own.  The result is exact.
+    Measures are divided by their standard deviation.  The result is exact.
     """
     areas = _measured_areas(spark, tables_dir, year)
-    deviation, least, widest = _scales(areas)
-    cells = [f"cell_{m}" for m in deviation]
     values = areas.select("area", *[F.col(m).cast("double").alias(m) for m in MEASURES])
-    width = F.lit(max(widest, 1.0) * 1.000001) / F.pow(F.lit(2.0), F.col("level"))
-    placed = values.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))).withColumns(
-        {f"cell_{m}": F.floor((F.col(m) - least[m]) / deviation[m] / width) for m in deviation}
-    )
-    crowds = placed.groupBy("level", *cells).agg(F.count("*").alias("n")).where(F.col("n") > k)
-    finest = placed.join(crowds, ["level", *cells], "left_semi").groupBy("area").agg((F.max("level") - 1).alias("finest"))
-    search = placed.join(finest, "area", "left").where(F.col("level") == F.greatest(F.coalesce("finest", F.lit(0)), F.lit(0)))
-    for c in cells:
-        search = search.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
-    others = placed.select("level", *cells, F.col("area").alias("peer"), *[F.col(m).alias(f"peer_{m}") for m in deviation])
-    squares = [F.pow((F.col(m) - F.col(f"peer_{m}")) / deviation[m], F.lit(2.0)) for m in deviation]
-    distance = F.sqrt(sum(squares[1:], squares[0])) if squares else F.lit(0.0)
-    nearest = Window.partitionBy("area").orderBy("distance", "peer")
-    met = search.join(others, ["level", *cells]).where("area != peer").select("area", "peer", distance.alias("distance"))
-    return met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("area", "rank", "peer", "distance")
+    return nearest_rows(values, "area", _deviations(areas), k)

@@ -14,6 +14,7 @@ import pytest
 
 from conftest import rows_of
 from tallyline.functions.folding import fold_value
+from tallyline.operators.nearest import nearest_rows
 from tallyline.plans import catalog, comparisons, extracts, incidents, landing, names
 from tallyline.sources.tables import read_table
 
@@ -219,6 +220,16 @@ def test_similar_places_with_clusters_copies_and_a_constant(spark, tmp_path):
     assert sorted(got) == plain_neighbours(points, 7)
 
 
+def test_neighbours_are_exact_over_many_blocks(spark):
+    draw = random.Random(3)
+    # Made-up places: many small ones on a coarse grid, some equal, and a few very large ones.
+    points = {f"P{n:04}": (float(draw.randint(0, 9)), float(int(draw.paretovariate(0.7))), draw.random() * draw.choice([0.01, 1, 50]), 4.0) for n in range(1500)}
+    df = spark.createDataFrame([(a, *p) for a, p in points.items()], "area string, a double, b double, c double, d double")
+    deviation = [float(np.std([p[i] for p in points.values()])) or math.inf for i in range(4)]
+    got = nearest_rows(df, "area", dict(zip("abcd", deviation)), 5, points_per_block=100)
+    assert sorted((a, r, b, round(d, 9)) for a, r, b, d in got.collect()) == plain_neighbours(points, 5)
+
+
 @pytest.mark.parametrize("which,last_year", [("small_dir", 2017), ("odd_dir", 2017), ("mid_dir", 2014)])
 def test_projected_totals_equal_plain_loop(spark, request, which, last_year):
     tables_dir = request.getfixturevalue(which)
