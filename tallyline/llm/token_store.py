@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.common import batches_of, default_tokenizer, read_documents, rows_in
 from tallyline.llm.hashing import repeat_number
-from tallyline.llm.tokens import END_ID, encoder
+from tallyline.llm.tokens import encoded_documents
 from tallyline.session import new_state_dir
 
 BLOCK_IDS = 1 << 20
@@ -72,12 +72,17 @@ def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS, rounds: int = ROUNDS,
             break
         chosen = found[frequent]
         left, right = chosen >> 32, chosen & 0xFFFFFFFF
-        opens, closes = np.zeros(symbol, bool), np.zeros(symbol, bool)
-        opens[left], closes[right] = True, True
-        at = np.flatnonzero(np.take(opens, seq[:-1]) & np.take(closes, seq[1:]))
-        rule = np.searchsorted(chosen, pairs[at])
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs[at]
-        at, rule = at[hit], rule[hit]
+        # Symbols that open or close a chosen pair number the rows and columns of a table of rules; row and column 0 are empty.
+        opens, closes = np.zeros(symbol, np.int64), np.zeros(symbol, np.int64)
+        opens[left], closes[right] = 1, 1
+        opens, closes = opens * np.cumsum(opens), closes * np.cumsum(closes)
+        width = int(closes.max()) + 1
+        opens *= width
+        rule_at = np.zeros(int(opens.max()) + width, np.int32)
+        rule_at[opens[left] + closes[right]] = np.arange(1, len(chosen) + 1)
+        rule = rule_at[opens[seq[:-1]] + closes[seq[1:]]]
+        at = np.flatnonzero(rule)
+        rule = rule[at] - 1
         # Of hits that overlap their neighbour, every second one counts, from the left.
         new_run = np.concatenate([[True], np.diff(at) != 1])
         run_start = at[new_run][np.cumsum(new_run) - 1]
@@ -139,25 +144,23 @@ def _widen(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
-def _block(part: int, start: int, docs: list, lengths: list[int], ids: list[bytes]) -> tuple:
-    g = compress(np.frombuffer(b"".join(ids), "<u4"))
-    return part, start, docs, lengths, g.first, _narrow(g.rules.ravel()), _narrow(g.lengths), _narrow(g.symbols)
+def _block(part: int, start: int, docs: list, ids: list[np.ndarray]) -> tuple:
+    g = compress(np.concatenate(ids))
+    return part, start, docs, [len(i) for i in ids], g.first, _narrow(g.rules.ravel()), _narrow(g.lengths), _narrow(g.symbols)
 
 
-def _blocks(rows: Iterable[tuple], part: int, tokenizer: str, block_ids: int) -> Iterator[tuple]:
-    encode, end = encoder(tokenizer).encode, END_ID.to_bytes(4, "little")
+def _blocks(encoded: Iterable[tuple], part: int, block_ids: int) -> Iterator[tuple]:
     start = held = 0
-    docs, lengths, ids = [], [], []
-    for doc_id, text in rows:
-        ids.append(encode(text) + end)
+    docs, ids = [], []
+    for doc_id, its_ids in encoded:
         docs.append(doc_id)
-        lengths.append(len(ids[-1]) // 4)
-        held += lengths[-1]
+        ids.append(its_ids)
+        held += len(its_ids)
         if held >= block_ids:
-            yield _block(part, start, docs, lengths, ids)
-            start, held, docs, lengths, ids = start + held, 0, [], [], []
+            yield _block(part, start, docs, ids)
+            start, held, docs, ids = start + held, 0, [], []
     if docs:
-        yield _block(part, start, docs, lengths, ids)
+        yield _block(part, start, docs, ids)
 
 
 def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, block_ids: int = BLOCK_IDS) -> None:
@@ -170,7 +173,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, block_ids: in
 
     def encode_part(batches):
         part = TaskContext.get().partitionId()
-        return batches_of(_blocks(rows_in(batches), part, tokenizer, block_ids), _BLOCK, size=4)
+        return batches_of(_blocks(encoded_documents(batches, tokenizer), part, block_ids), _BLOCK, size=4)
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
     ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode_part, _spark(_BLOCK)).write.parquet(path)

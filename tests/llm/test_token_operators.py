@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from tallyline.llm import fingerprints, packing, pieces, sharding, token_store, topics
 from tallyline.llm.common import default_tokenizer
@@ -24,6 +25,19 @@ def test_word_lookup_equals_whole_text():
         assert e.encode(text) == e._direct(text)
 
 
+def test_batches_look_at_each_distinct_word_once():
+    e = WordEncoder(default_tokenizer())
+    texts = [None, "", " \v", "Sea, sea; SEA!\fsea", "42 don't ÉTÉ\x85été --", "<|endoftext|> e\u0301te\u0301"] * 50
+    want = [(e._direct(t) if t else b"") + b"\2\0\0\0" for t in texts]
+    asked = collections.Counter()
+    for name in ("_single", "_direct"):
+        setattr(e, name, lambda run, ask=getattr(e, name): asked.update([run]) or ask(run))
+    ids, ends = e.encode_all(pa.array(texts))
+    assert ids.tobytes() == b"".join(want) and ends.tolist() == np.cumsum([len(w) // 4 for w in want]).tolist()
+    assert asked["sea"] == 1 and max(asked.values()) == 1
+    assert e.encode_all(pa.array(texts[3:4]))[0].tobytes() == want[3] and asked["sea"] == 1
+
+
 def test_grammar_round_trip():
     draw = np.random.default_rng(2)
     ids = np.concatenate([draw.integers(0, 50, 20000), np.zeros(999, int), np.tile([7, 8, 9], 500)]).astype("<u4")
