@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.common import batches_of, default_tokenizer, read_documents, rows_in
 from tallyline.llm.hashing import repeat_number
-from tallyline.llm.tokens import END_ID, encoder
+from tallyline.llm.tokens import encoded_documents
 from tallyline.llm.topics import B, K1, Topics, fit_topics
 from tallyline.session import new_state_dir
 
@@ -156,9 +156,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, topics: Topics) -> DataFra
     """Each document's ids, closed by the end id, and its topic."""
 
     def rows(batches):
-        encode, end = encoder(tokenizer).encode, END_ID.to_bytes(4, "little")
-        for doc_id, text in rows_in(batches):
-            ids = np.frombuffer(encode(text) + end, "<u4")
+        for doc_id, ids in encoded_documents(batches, tokenizer):
             yield doc_id, len(ids), packed(ids), topics.nearest(ids)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from tallyline.llm import fingerprints, packing, pieces, sharding, token_store, topics
+from tallyline.llm import fingerprints, packing, pieces, sharding, token_store, tokens, topics
 from tallyline.llm.common import default_tokenizer
 from tallyline.llm.tokens import WordEncoder
 
@@ -38,6 +38,15 @@ def test_batches_look_at_each_distinct_word_once():
     assert e.encode_all(pa.array(texts[3:4]))[0].tobytes() == want[3] and asked["sea"] == 1
 
 
+def test_large_batches_are_encoded_in_slices(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 20)
+    texts = [None, "a few words", "", "more than one slice of text in a single row", None, "the", "end"]
+    batches = [pa.record_batch({"doc_id": [*range(6), None], "text": texts}), pa.record_batch({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())})]
+    e = WordEncoder(default_tokenizer())
+    got = [(doc_id, ids.tobytes()) for doc_id, ids in tokens.encoded_documents(batches, default_tokenizer())]
+    assert got == [(k, (e._direct(t) if t else b"") + b"\2\0\0\0") for k, t in zip([*range(6), None], texts)]
+
+
 def test_grammar_round_trip():
     draw = np.random.default_rng(2)
     ids = np.concatenate([draw.integers(0, 50, 20000), np.zeros(999, int), np.tile([7, 8, 9], 500)]).astype("<u4")
