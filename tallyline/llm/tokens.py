@@ -22,7 +22,7 @@ _MARKS = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c
 _RUN = re.compile(f"[{_LETTERS}]+|[{re.escape(_MARKS)}]+")
 _MOST_RUNS = 300_000
 _LONGEST_RUN = 64
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -32,7 +32,9 @@ def pack_ids(ids: list[int]) -> bytes:
 def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The runs ``values[start:start + count]``, one after the other."""
     ends = np.cumsum(counts)
-    return values[np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
+    at = np.repeat(starts - (ends - counts), counts)
+    at += np.arange(len(at))
+    return values[at]
 
 
 class WordEncoder:
