@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import batches_of, read_documents, rows_in
+from tallyline.llm.common import batches_of, free_memory, read_documents, rows_in
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -189,6 +189,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, only_known: bool =
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                 names=[*others, "lang_pred", "score"],
             )
+        free_memory()
 
     return given.mapInArrow(predicted, schema)
 

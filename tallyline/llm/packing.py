@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import batches_of, default_tokenizer, read_documents, rows_in
+from tallyline.llm.common import batches_of, default_tokenizer, read_documents, rows_in, small_batches
 from tallyline.llm.hashing import repeat_number
 from tallyline.llm.tokens import encoded_documents
 from tallyline.llm.topics import B, K1, Topics, fit_topics
@@ -195,7 +195,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     """
     spark = docs.sparkSession
     path = new_state_dir(spark, "packing_tokens")
-    encode_documents(docs, tokenizer, fit_topics(docs, tokenizer)).write.parquet(path)
+    with small_batches(spark):
+        encode_documents(docs, tokenizer, fit_topics(docs, tokenizer)).write.parquet(path)
     tokens = spark.read.parquet(path)
     idf, mean_length = id_weights(tokens)
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import batches_of, read_documents, rows_in
+from tallyline.llm.common import batches_of, free_memory, read_documents, rows_in, small_batches
 from tallyline.llm.hashing import BYTE_HASHES, mix, word_hashes
 from tallyline.session import new_state_dir
 
@@ -228,7 +228,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(32, size // BUCKET_BYTES)
     anchors = texts.mapInArrow(lambda b: batches_of(_anchor_batches(rows_in(b), buckets), _PACKED, size=16), "bucket int, anchors binary, repeats binary")
-    anchors.groupBy("bucket").applyInArrow(_settle, SETTLED).write.parquet(f"{root}/settled")
+    with small_batches(spark):
+        anchors.groupBy("bucket").applyInArrow(_settle, SETTLED).write.parquet(f"{root}/settled")
     settled = spark.read.parquet(f"{root}/settled")
     raw = F.col("text").cast("binary")
     start = F.greatest(F.col("at") - REACH, F.lit(0))
@@ -289,6 +290,7 @@ def _without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
             else:
                 columns = [pa.array([c[k] for c in cuts], kind) for k, kind in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([row, *columns], names=schema.names)
+        free_memory()
 
     return joined.mapInArrow(cut, schema)
 

@@ -23,18 +23,26 @@ _RUN = re.compile(f"[{_LETTERS}]+|[{re.escape(_MARKS)}]+")
 _MOST_RUNS = 300_000
 _LONGEST_RUN = 64
 _SLICE_BYTES = 4 << 20
+_BLOCK_RUNS = 1 << 15
 
 
 def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The runs ``values[start:start + count]``, one after the other."""
-    ends = np.cumsum(counts)
-    at = np.repeat(starts - (ends - counts), counts)
-    at += np.arange(len(at))
-    return values[at]
+def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The runs ``values[start:start + count]`` in the given order, one after the other.
+
+    Places are worked out for a block of runs at a time, since they take several times the memory of the values.
+    """
+    blocks = [values[:0]]
+    for first in range(0, len(order), _BLOCK_RUNS):
+        block = order[first:first + _BLOCK_RUNS]
+        n = counts[block]
+        at = np.repeat(starts[block] - (np.cumsum(n) - n), n)
+        at += np.arange(len(at))
+        blocks.append(values[at])
+    return np.concatenate(blocks)
 
 
 class WordEncoder:
@@ -79,8 +87,7 @@ class WordEncoder:
         ids, starts, counts = np.append(ids, np.uint32(END_ID)), np.append(starts, len(ids)), np.append(counts, 1)
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         order = np.insert(words.indices.to_numpy(), ends, len(counts) - 1)
-        counts = counts[order]
-        return _gather(ids, starts[order], counts), np.cumsum(counts)[ends + np.arange(len(ends))]
+        return _gather(ids, starts, counts, order), np.cumsum(counts[order])[ends + np.arange(len(ends))]
 
     def _direct(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -96,7 +103,7 @@ class WordEncoder:
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         # The two runs of a word stand side by side.
         order = runs.indices.to_numpy().reshape(2, -1).T.ravel()
-        ids = _gather(np.frombuffer(b"".join(found), "<u4"), (np.cumsum(size) - size)[order], size[order])
+        ids = _gather(np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size, size, order)
         counts = size[order].reshape(-1, 2).sum(1)
         return ids, np.cumsum(counts) - counts, counts
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_large_batches_are_encoded_in_slices(monkeypatch):
     assert got == [(k, (e._direct(t) if t else b"") + b"\2\0\0\0") for k, t in zip([*range(6), None], texts)]
 
 
+def test_encoding_takes_little_more_memory_than_the_ids():
+    e = WordEncoder(default_tokenizer())
+    texts = pa.array(["zqxjkvwpzqxjkvwpzqxjkvwpzqxjkvwpzqxjkvwp " * 2000] * 50)
+    tracemalloc.start()
+    try:
+        ids, ends = e.encode_all(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ends) == 50 and len(ids) > 1_000_000
+    assert peak < 3.5 * ids.nbytes
+
+
 def test_grammar_round_trip():
     draw = np.random.default_rng(2)
     ids = np.concatenate([draw.integers(0, 50, 20000), np.zeros(999, int), np.tile([7, 8, 9], 500)]).astype("<u4")
